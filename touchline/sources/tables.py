@@ -104,20 +104,27 @@ def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(load_table(spark, folder, "ratings"), RATING_COLUMNS, keep_extra=False)
 
 
-def workspace(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder for outputs of this run.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints, registered with the
+    SparkContext so ``DataFrame.checkpoint`` can use it.
 
-    It lies under the shared folder the cluster names in ``spark.checkpoint.dir``
-    (set as a Spark conf, or with ``SparkContext.setCheckpointDir``), so every
-    executor can reach it. When neither is set, the session's warehouse
-    folder is used and registered as the checkpoint folder.
+    It is read from the session: ``SparkContext.getCheckpointDir()``, else the
+    ``spark.checkpoint.dir`` setting. Only when neither is set (a local
+    session) does this set one, under the session's warehouse folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_touchline_checkpoints"
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/touchline/{name}-{uuid.uuid4().hex[:12]}"
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def workspace(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder for outputs of this run, under the shared
+    checkpoint folder (see ``checkpoint_root``), so every executor reaches it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/touchline/{name}-{uuid.uuid4().hex[:12]}"
