@@ -103,3 +103,7 @@ SELECT Country_ AS Country, League, Date, HomeTeam, AwayTeam,
 FROM f
 WHERE HomeElo_ IS NOT NULL AND NOT {nan_sql('HomeElo_')} AND AwayElo_ IS NOT NULL AND NOT {nan_sql('AwayElo_')}
 """
+
+
+# The curated rows, as the stored curated dataset holds them.
+CURATED_MATCHES_VIEW = curated_sql("peak")
