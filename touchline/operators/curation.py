@@ -12,6 +12,7 @@ from touchline.functions.dates import strict_date
 from touchline.functions.keys import match_key
 from touchline.functions.leagues import COUNTRY_RULES, country_from_league
 from touchline.functions.numbers import half_up, is_missing, missing_to
+from touchline.operators.intervals import backfill_by_intervals
 from touchline.operators.ratings import PEAK, backfill_ratings, join_club_country, standard_ratings
 
 # Columns leading every curated row, in this order; the rest keep input order.
@@ -87,6 +88,7 @@ def curate(
     strategy: str = PEAK,
     rules=COUNTRY_RULES,
     keep_match_time: bool = False,
+    lookup: str = "window",
 ) -> DataFrame:
     """Clean and enrich raw match records.
 
@@ -97,13 +99,22 @@ def curate(
     half-up to 2 places, rows without any result dropped, and the leading
     columns moved to the front. The rows are not sorted: stored order is not
     kept by a partitioned write anyway (see ``chronological_order``).
+
+    ``lookup`` picks the rating lookup plan: ``"window"`` (batch; one running
+    window per club over distinct days) or ``"intervals"`` (joins with static
+    interval tables only, so ``matches_raw`` may be a stream).
     """
     ratings = standard_ratings(ratings_raw)
     m = standard_matches(matches_raw).where(has_any_result())
     m = with_country(m, ratings, rules)
     m = m.withColumn("ID", match_key())
     m = m.withColumns({c: missing_to(c, 0.0) for c in FORM_COLUMNS if c in m.columns})
-    m = backfill_ratings(m, ratings, strategy)
+    if lookup == "window":
+        m = backfill_ratings(m, ratings, strategy)
+    elif lookup == "intervals":
+        m = backfill_by_intervals(m, ratings, strategy)
+    else:
+        raise ValueError(f"unknown lookup plan {lookup!r}")
     m = m.where(~is_missing("HomeElo") & ~is_missing("AwayElo"))
     m = m.withColumn("EloDiff", half_up(F.col("HomeElo") - F.col("AwayElo"), 2))
     dropped = set(DROPPED_COLUMNS)

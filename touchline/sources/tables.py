@@ -94,9 +94,15 @@ def _typed(df: DataFrame, columns: tuple[tuple[str, str], ...], keep_extra: bool
     return df.select(*cols)
 
 
+def typed_matches(df: DataFrame, keep_extra: bool = True) -> DataFrame:
+    """Raw match records (a table or a stream), known columns in delivery
+    order with their declared types."""
+    return _typed(df, MATCH_COLUMNS, keep_extra)
+
+
 def read_matches(spark: SparkSession, folder: str, keep_extra: bool = True) -> DataFrame:
     """Raw match records, known columns in delivery order."""
-    return _typed(load_table(spark, folder, "matches"), MATCH_COLUMNS, keep_extra)
+    return typed_matches(load_table(spark, folder, "matches"), keep_extra)
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
