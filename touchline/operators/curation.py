@@ -106,7 +106,6 @@ def curate(
     """
     ratings = standard_ratings(ratings_raw)
     m = standard_matches(matches_raw).where(has_any_result())
-    m = with_country(m, ratings, rules)
     m = m.withColumn("ID", match_key())
     m = m.withColumns({c: missing_to(c, 0.0) for c in FORM_COLUMNS if c in m.columns})
     if lookup == "window":
@@ -116,6 +115,9 @@ def curate(
     else:
         raise ValueError(f"unknown lookup plan {lookup!r}")
     m = m.where(~is_missing("HomeElo") & ~is_missing("AwayElo"))
+    # The country join comes after the lookup so that the lookup requests
+    # are built from the records alone.
+    m = with_country(m, ratings, rules)
     m = m.withColumn("EloDiff", half_up(F.col("HomeElo") - F.col("AwayElo"), 2))
     dropped = set(DROPPED_COLUMNS)
     if keep_match_time:

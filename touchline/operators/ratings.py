@@ -164,7 +164,20 @@ def backfill_ratings(
         F.col("Club").alias("_a_club"), F.col("Date").alias("_a_date"), F.col(value).alias("_a_val")
     )
     marked = matches.withColumns({"_need_h": need_home, "_need_a": need_away})
-    joined = marked.join(
+    # Only rows missing a rating go through the lookup joins; the others
+    # (usually most) keep their partitioning and are never shuffled.
+    todo = marked.where(F.col("_need_h") | F.col("_need_a"))
+    done = marked.where(~(F.col("_need_h") | F.col("_need_a"))).withColumns(
+        {
+            "_h_club": F.lit(None).cast("string"),
+            "_h_date": F.lit(None).cast("date"),
+            "_h_val": F.lit(None).cast("double"),
+            "_a_club": F.lit(None).cast("string"),
+            "_a_date": F.lit(None).cast("date"),
+            "_a_val": F.lit(None).cast("double"),
+        }
+    )
+    joined = todo.join(
         lk_home,
         F.col("_need_h") & (F.col("HomeTeam") == F.col("_h_club")) & (F.col("Date") == F.col("_h_date")),
         "left",
@@ -173,14 +186,13 @@ def backfill_ratings(
         F.col("_need_a") & (F.col("AwayTeam") == F.col("_a_club")) & (F.col("Date") == F.col("_a_date")),
         "left",
     )
+    joined = joined.unionByName(done)
     filled = {
         home: F.when(F.col("_need_h"), F.col("_h_val")).otherwise(F.col(home)),
         away: F.when(F.col("_need_a"), F.col("_a_val")).otherwise(F.col(away)),
     }
     if flags:
-        filled["home_filled"] = F.col("_need_h") & F.col("_h_val").isNotNull()
-        filled["away_filled"] = F.col("_need_a") & F.col("_a_val").isNotNull()
-        filled["home_filled"] = F.coalesce(filled["home_filled"], F.lit(False))
-        filled["away_filled"] = F.coalesce(filled["away_filled"], F.lit(False))
+        filled["home_filled"] = F.coalesce(F.col("_need_h") & F.col("_h_val").isNotNull(), F.lit(False))
+        filled["away_filled"] = F.coalesce(F.col("_need_a") & F.col("_a_val").isNotNull(), F.lit(False))
     out = joined.withColumns(filled)
     return out.drop("_need_h", "_need_a", "_h_club", "_h_date", "_h_val", "_a_club", "_a_date", "_a_val")
