@@ -89,6 +89,7 @@ def curate(
     rules=COUNTRY_RULES,
     keep_match_time: bool = False,
     lookup: str = "window",
+    interval_tables=None,
 ) -> DataFrame:
     """Clean and enrich raw match records.
 
@@ -102,7 +103,8 @@ def curate(
 
     ``lookup`` picks the rating lookup plan: ``"window"`` (batch; one running
     window per club over distinct days) or ``"intervals"`` (joins with static
-    interval tables only, so ``matches_raw`` may be a stream).
+    interval tables only, so ``matches_raw`` may be a stream; prebuilt tables
+    may be passed as ``interval_tables``).
     """
     ratings = standard_ratings(ratings_raw)
     m = standard_matches(matches_raw).where(has_any_result())
@@ -111,7 +113,7 @@ def curate(
     if lookup == "window":
         m = backfill_ratings(m, ratings, strategy)
     elif lookup == "intervals":
-        m = backfill_by_intervals(m, ratings, strategy)
+        m = backfill_by_intervals(m, ratings, strategy, tables=interval_tables)
     else:
         raise ValueError(f"unknown lookup plan {lookup!r}")
     m = m.where(~is_missing("HomeElo") & ~is_missing("AwayElo"))

@@ -98,14 +98,20 @@ def lookup_ratings(
 
 
 def backfill_by_intervals(
-    matches: DataFrame, ratings: DataFrame, strategy: str = PEAK, key: str = "ID"
+    matches: DataFrame,
+    ratings: DataFrame,
+    strategy: str = PEAK,
+    key: str = "ID",
+    tables: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """The same fill as ``ratings.backfill_ratings``, built only from joins
-    with static tables, so ``matches`` may be a stream."""
+    with static tables, so ``matches`` may be a stream. ``tables`` are
+    prebuilt ``rating_intervals`` (a long-running stream builds and persists
+    them once instead of recomputing them for every micro-batch)."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown rating strategy {strategy!r}; expected one of {STRATEGIES}")
     value = "peak" if strategy == PEAK else "latest"
-    by_month, open_ended = rating_intervals(ratings)
+    by_month, open_ended = tables if tables is not None else rating_intervals(ratings)
     need_home = F.col(key).isNotNull() & F.col("HomeElo").isNull()
     need_away = F.col(key).isNotNull() & F.col("AwayElo").isNull()
     m = lookup_ratings(matches, by_month, open_ended, "HomeTeam", "Date", value, "_fill_h", need_home)

@@ -10,7 +10,7 @@ from touchline.operators.curation import curate
 from touchline.operators.ratings import PEAK
 from touchline.sources.curated import PARTITION_COLUMNS, read_curated
 from touchline.sources.tables import read_ratings, typed_matches, workspace
-from touchline.streaming.sources import stream_table, table_glob
+from touchline.streaming.sources import static_rating_tables, stream_table, table_glob
 
 
 def start_curation_stream(
@@ -32,7 +32,9 @@ def start_curation_stream(
     so a stop and restart with the same ``checkpoint`` neither loses nor
     repeats rows. ``available_now`` processes what has arrived, then stops.
     """
-    curated = curate(matches, ratings_raw, strategy, lookup="intervals")
+    curated = curate(
+        matches, ratings_raw, strategy, lookup="intervals", interval_tables=static_rating_tables(ratings_raw)
+    )
     writer = (
         curated.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

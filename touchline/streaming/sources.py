@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.intervals import rating_intervals
+from touchline.operators.ratings import standard_ratings
+
 
 def table_glob(folder: str, name: str) -> str:
     """A glob naming table ``name`` under ``folder`` whether it is stored as one
@@ -23,3 +26,10 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def static_rating_tables(ratings_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rating interval tables of a fixed rating table, persisted for the
+    life of a stream (recomputed from the table if an executor is lost)."""
+    by_month, open_ended = rating_intervals(standard_ratings(ratings_raw))
+    return by_month.persist(), open_ended.persist()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators.curation import curate
 from touchline.operators.ratings import PEAK
 from touchline.sources.tables import read_ratings, typed_matches, workspace
-from touchline.streaming.sources import stream_table, table_glob
+from touchline.streaming.sources import static_rating_tables, stream_table, table_glob
 
 SUMMARY_COLUMNS = ("Country", "League", "matches", "mean_elo_diff", "home_win_share")
 
@@ -48,7 +48,9 @@ def start_summary_stream(
     batch receives the whole (small, one row per league) summary and
     replaces the stored table with it, which makes a replayed batch harmless.
     """
-    summary = running_summary(curate(matches, ratings_raw, strategy, lookup="intervals"))
+    summary = running_summary(curate(
+        matches, ratings_raw, strategy, lookup="intervals", interval_tables=static_rating_tables(ratings_raw)
+    ))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _finish(batch).write.mode("overwrite").parquet(output_path)
