@@ -26,7 +26,6 @@ from touchline.operators.ratings import (
     PEAK,
     asof_ratings,
     backfill_ratings as backfill,
-    club_countries,
     join_club_country as attach_country,
     standard_ratings,
 )
