@@ -101,3 +101,18 @@ def test_run_log_csv_round_trip_and_folders(spark, sf001, scratch_dir):
     old = os.path.join(scratch_dir, "old")
     write_run_log(log.drop("cores"), old)
     assert read_run_log(spark, old, "csv").where(F.col("cores").isNotNull()).count() == 0
+
+
+def test_ingest_accepted_plus_quarantined_is_everything(spark, odd):
+    from touchline.plans.feed import ingest_match_records, ingest_rating_records
+
+    raw = read_matches(spark, odd)
+    accepted, quarantined = ingest_match_records(raw)
+    assert accepted.count() + quarantined.count() == raw.count()
+    reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
+    assert reasons <= {"bad_date", "negative_score", "bad_result"} and reasons
+    # Accepted rows keep every other input column.
+    assert "HTResult" in accepted.columns and "reason" not in accepted.columns
+    r = read_ratings(spark, odd)
+    ok, bad = ingest_rating_records(r)
+    assert ok.count() + bad.count() == r.count()

@@ -11,7 +11,7 @@ from touchline.operators.ratings import PEAK
 from touchline.plans._sql import CURATED_MATCHES_VIEW, nan_sql, strict_date_sql
 from touchline.plans.curation import ONE_LEAGUE_COLUMNS, store_curated
 from touchline.sources.curated import PARTITION_COLUMNS, read_curated
-from touchline.sources.tables import checkpoint_root, load_table, read_matches, read_ratings
+from touchline.sources.tables import checkpoint_root, load_table, read_matches, read_ratings, workspace
 
 # ------------------------------------------------------------------ ingestion
 
@@ -110,10 +110,22 @@ WHERE NOT (MatchDate IS NOT NULL AND {strict_date_sql('MatchDate')} IS NULL)
 """
 
 
+def run_ingest(
+    checked_accepted: DataFrame, quarantined: DataFrame, accepted_path: str, quarantine_path: str
+) -> None:
+    """Store accepted records and, separately, quarantined records with their
+    reason, replacing both datasets."""
+    checked_accepted.write.mode("overwrite").parquet(accepted_path)
+    quarantined.write.mode("overwrite").parquet(quarantine_path)
+
+
 def ingest_matches(spark: SparkSession, tables: str) -> DataFrame:
-    """Match records that pass validation, typed and renamed."""
-    accepted, _ = ingest_match_records(read_matches(spark, tables))
-    return accepted.select(*INGESTED_MATCH_COLUMNS)
+    """Validate the raw match records, store accepted and quarantined records
+    (with the reason) and return the accepted ones, typed and renamed."""
+    accepted, quarantined = ingest_match_records(read_matches(spark, tables))
+    base = workspace(spark, "ingest-matches")
+    run_ingest(accepted, quarantined, f"{base}/accepted", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/accepted").select(*INGESTED_MATCH_COLUMNS)
 
 
 INGEST_RATINGS_SQL = f"""
@@ -123,9 +135,12 @@ WHERE NOT (date IS NOT NULL AND {strict_date_sql('date')} IS NULL) AND NOT coale
 
 
 def ingest_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    """Rating snapshots that pass validation, typed and renamed."""
-    accepted, _ = ingest_rating_records(read_ratings(spark, tables))
-    return accepted.select("Date", "Club", "Country", "Elo")
+    """Validate the rating snapshots, store accepted and quarantined snapshots
+    (with the reason) and return the accepted ones, typed and renamed."""
+    accepted, quarantined = ingest_rating_records(read_ratings(spark, tables))
+    base = workspace(spark, "ingest-ratings")
+    run_ingest(accepted, quarantined, f"{base}/accepted", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/accepted").select("Date", "Club", "Country", "Elo")
 
 
 # ---------------------------------------------------------- results feed
