@@ -116,3 +116,22 @@ def test_ingest_accepted_plus_quarantined_is_everything(spark, odd):
     r = read_ratings(spark, odd)
     ok, bad = ingest_rating_records(r)
     assert ok.count() + bad.count() == r.count()
+
+
+def test_csv_inputs_read_by_name(spark, sf0001, scratch_dir):
+    from touchline.sources.tables import csv_writer, read_matches_csv, read_ratings_csv
+
+    m = read_matches(spark, sf0001)
+    r = read_ratings(spark, sf0001)
+    # Columns written in another order, plus one the jobs do not know.
+    shuffled = m.select(*reversed(m.columns)).withColumn("Referee", F.lit("x"))
+    mp, rp = os.path.join(scratch_dir, "m.csv"), os.path.join(scratch_dir, "r.csv")
+    csv_writer(shuffled).csv(mp)
+    csv_writer(r).csv(rp)
+    back = read_matches_csv(spark, mp)
+    assert back.columns[: len(m.columns)] == m.columns and back.columns[-1] == "Referee"
+    assert rows_of(back.select(*m.columns)) == rows_of(m)
+    assert rows_of(read_ratings_csv(spark, rp)) == rows_of(r)
+    out = os.path.join(scratch_dir, "curated")
+    stored = run_curation(spark, mp, rp, out, fmt="csv")
+    assert rows_of(stored.drop("Referee")) == rows_of(curate(m, r))

@@ -22,7 +22,15 @@ from touchline.sources.curated import (
     storage_footprint as footprint_of,
     write_curated,
 )
-from touchline.sources.tables import read_matches, read_ratings, table_path, workspace
+from touchline.sources.tables import (
+    read_matches,
+    read_matches_csv,
+    read_ratings,
+    read_ratings_csv,
+    table_path,
+    typed_matches,
+    workspace,
+)
 
 
 def curated_rows(spark: SparkSession, tables: str, strategy: str = PEAK, **kw) -> DataFrame:
@@ -36,12 +44,18 @@ def run_curation(
     ratings_path: str,
     output_path: str,
     strategy: str = PEAK,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """The curation job: read raw match records and rating snapshots (Parquet),
-    curate them with ``strategy``, replace the dataset at ``output_path``
-    (partitioned by Country, then League) and return it, read back."""
-    matches = spark.read.parquet(matches_path)
-    ratings = spark.read.parquet(ratings_path)
+    """The curation job: read raw match records and rating snapshots
+    (``fmt`` ``"parquet"`` or ``"csv"`` with a header), curate them with
+    ``strategy``, replace the dataset at ``output_path`` (partitioned by
+    Country, then League) and return it, read back."""
+    if fmt == "csv":
+        matches = read_matches_csv(spark, matches_path)
+        ratings = read_ratings_csv(spark, ratings_path)
+    else:
+        matches = typed_matches(spark.read.parquet(matches_path))
+        ratings = spark.read.parquet(ratings_path)
     write_curated(curate(matches, ratings, strategy), output_path)
     return read_curated(spark, output_path)
 
@@ -154,3 +168,23 @@ def league_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Usable curated matches, mean rating gap and home-win share per country
     and league."""
     return summarize_leagues(curated_rows(spark, tables, PEAK))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m touchline.plans.curation MATCHES RATINGS OUTPUT
+    [--strategy peak|latest] [--format parquet|csv]`` (also under spark-submit)."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Curate match records into a partitioned dataset.")
+    parser.add_argument("matches")
+    parser.add_argument("ratings")
+    parser.add_argument("output")
+    parser.add_argument("--strategy", choices=[PEAK, LATEST], default=PEAK)
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("touchline-curation").getOrCreate()
+    run_curation(spark, args.matches, args.ratings, args.output, args.strategy, args.format)
+
+
+if __name__ == "__main__":
+    main()

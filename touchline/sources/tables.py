@@ -105,6 +105,63 @@ def read_matches(spark: SparkSession, folder: str, keep_extra: bool = True) -> D
     return typed_matches(load_table(spark, folder, "matches"), keep_extra)
 
 
+def text_typed(df: DataFrame, columns: tuple[tuple[str, str], ...], keep_extra: bool = True) -> DataFrame:
+    """Text columns (as CSV delivers them) converted by name to ``columns``'
+    types without failing on bad text: numbers go through double (so ``3.0``
+    becomes the integer 3), text that is no number becomes null, and extra
+    columns pass through as text."""
+    present = set(df.columns)
+    known = [n for n, _ in columns]
+    out = []
+    for name, kind in columns:
+        if name not in present:
+            out.append(F.lit(None).cast(kind).alias(name))
+        elif kind == "string":
+            out.append(F.col(name).cast("string").alias(name))
+        elif kind in ("int", "bigint"):
+            out.append(F.col(name).try_cast("double").try_cast(kind).alias(name))
+        else:
+            out.append(F.col(name).try_cast(kind).alias(name))
+    if keep_extra:
+        out += [F.col(c) for c in df.columns if c not in known]
+    return df.select(*out)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header row, every column as text. No inference pass
+    (inference would type ``20:00:00`` as a timestamp on today's date), and
+    columns are later bound by header name, never by position. Blanks around
+    values are kept: names differ by them."""
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def csv_writer(df: DataFrame):
+    """A CSV writer with a header row, nulls as empty fields, and blanks
+    around text kept (Spark trims them on write by default)."""
+    return (
+        df.write.option("header", True)
+        .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
+def read_matches_csv(spark: SparkSession, path: str, keep_extra: bool = True) -> DataFrame:
+    """Raw match records from CSV, typed by column name like ``read_matches``."""
+    return text_typed(read_csv_text(spark, path), MATCH_COLUMNS, keep_extra)
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Rating snapshots from CSV, typed by column name like ``read_ratings``."""
+    return text_typed(read_csv_text(spark, path), RATING_COLUMNS, keep_extra=False)
+
+
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rating snapshots: ``date``, ``club``, ``country``, ``elo``."""
     return _typed(load_table(spark, folder, "ratings"), RATING_COLUMNS, keep_extra=False)
