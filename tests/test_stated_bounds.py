@@ -128,3 +128,18 @@ def test_learning_curve_sizes(spark, sf001):
     for r in rows:
         assert abs(r.train_rows / total - r.train_size) < 0.01
         assert abs(r.test_rows / total - 0.2) < 0.01
+
+
+def test_compare_models_appends_run_log_rows(spark, sf0001, scratch_dir):
+    from touchline.sources.runlog import RUN_LOG_COLUMNS, read_run_log
+
+    specs = spark.read.parquet(table_path(sf0001, "model_specs")).where(F.col("spec_id").isin(1, 8))
+    log = os.path.join(scratch_dir, "log")
+    out = modeling.compare_specs(spark, curation.curated_rows(spark, sf0001), specs, log)
+    modeling.compare_specs(spark, curation.curated_rows(spark, sf0001), specs, log)
+    back = read_run_log(spark, log, "csv")
+    assert back.columns == [n for n, _ in RUN_LOG_COLUMNS]
+    rows = back.collect()
+    assert len(rows) == 2 and all(r.model_type == "logistic" and r.max_depth is None for r in rows)
+    ok = [r for r in out.collect() if r.status == "ok"][0]
+    assert rows[0].accuracy == int(ok.accuracy * 100)
