@@ -135,3 +135,12 @@ def test_csv_inputs_read_by_name(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "curated")
     stored = run_curation(spark, mp, rp, out, fmt="csv")
     assert rows_of(stored.drop("Referee")) == rows_of(curate(m, r))
+
+
+def test_curation_with_no_rows_reads_back_empty(spark, sf0001, scratch_dir):
+    m = read_matches(spark, sf0001).where(F.lit(False))
+    mp = os.path.join(scratch_dir, "m")
+    m.write.parquet(mp)
+    out = os.path.join(scratch_dir, "curated")
+    stored = run_curation(spark, mp, table_path(sf0001, "ratings"), out)
+    assert stored.count() == 0 and stored.columns[:3] == ["Country", "League", "Date"]

@@ -56,15 +56,22 @@ def run_curation(
     else:
         matches = typed_matches(spark.read.parquet(matches_path))
         ratings = spark.read.parquet(ratings_path)
-    write_curated(curate(matches, ratings, strategy), output_path)
-    return read_curated(spark, output_path)
+    curated = curate(matches, ratings, strategy)
+    write_curated(curated, output_path)
+    return read_curated(spark, output_path, schema=curated.schema)
+
+
+def store_and_reload(spark: SparkSession, tables: str, strategy: str = PEAK) -> tuple[str, DataFrame]:
+    """Curate the tables under ``tables`` into a fresh folder; return its path
+    and the stored rows, read back."""
+    out = workspace(spark, f"curated-{strategy}")
+    stored = run_curation(spark, table_path(tables, "matches"), table_path(tables, "ratings"), out, strategy)
+    return out, stored
 
 
 def store_curated(spark: SparkSession, tables: str, strategy: str = PEAK) -> str:
     """Curate the tables under ``tables`` into a fresh folder; return its path."""
-    out = workspace(spark, f"curated-{strategy}")
-    run_curation(spark, table_path(tables, "matches"), table_path(tables, "ratings"), out, strategy)
-    return out
+    return store_and_reload(spark, tables, strategy)[0]
 
 
 # Curated rows, the plain way: correlated maxima instead of the windowed lookup.
@@ -74,12 +81,12 @@ CURATE_MATCHES_LATEST_SQL = curated_sql("latest")
 
 def curate_matches(spark: SparkSession, tables: str) -> DataFrame:
     """Curate with the highest-rating-so-far backfill, store, return stored rows."""
-    return read_curated(spark, store_curated(spark, tables, PEAK))
+    return store_and_reload(spark, tables, PEAK)[1]
 
 
 def curate_matches_latest(spark: SparkSession, tables: str) -> DataFrame:
     """Curate with the most-recent-snapshot backfill, store, return stored rows."""
-    return read_curated(spark, store_curated(spark, tables, LATEST))
+    return store_and_reload(spark, tables, LATEST)[1]
 
 
 RELOAD_CURATED_MATCHES_SQL = CURATE_MATCHES_SQL
@@ -88,7 +95,7 @@ RELOAD_CURATED_MATCHES_SQL = CURATE_MATCHES_SQL
 def reload_curated_matches(spark: SparkSession, tables: str) -> DataFrame:
     """Write the curated dataset, then read it back with partition keys as
     text and the curated column order restored."""
-    return read_curated(spark, store_curated(spark, tables, PEAK))
+    return store_and_reload(spark, tables, PEAK)[1]
 
 
 READ_ONE_LEAGUE_SQL = f"""

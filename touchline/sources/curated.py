@@ -45,13 +45,22 @@ def curated_schema(spark: SparkSession, path: str, partition_by=PARTITION_COLUMN
     return T.StructType(keys + rest)
 
 
-def read_curated(spark: SparkSession, path: str, partition_by=PARTITION_COLUMNS) -> DataFrame:
+def read_curated(
+    spark: SparkSession, path: str, partition_by=PARTITION_COLUMNS, schema: T.StructType | None = None
+) -> DataFrame:
     """Read the stored dataset back in its original column order and types.
 
     An empty or null key comes back null (both are stored as the default
-    partition).
+    partition). ``schema``, when the writer knows it, is used as given, which
+    also reads back a dataset with no rows.
     """
-    schema = curated_schema(spark, path, partition_by)
+    if schema is None:
+        schema = curated_schema(spark, path, partition_by)
+    else:
+        keys = [T.StructField(k, T.StringType(), True) for k in partition_by]
+        schema = T.StructType(
+            [f for f in keys] + [f for f in schema.fields if f.name not in partition_by]
+        )
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
