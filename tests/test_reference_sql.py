@@ -35,6 +35,10 @@ CASES = {
     "latest_rating_asof": (profiling.latest_rating_asof, profiling.LATEST_RATING_ASOF_SQL),
     "backfill_ratings": (profiling.backfill_ratings, profiling.BACKFILL_RATINGS_SQL),
     "backfill_coverage": (profiling.backfill_coverage, profiling.BACKFILL_COVERAGE_SQL),
+    "backfill_coverage_by_season": (
+        profiling.backfill_coverage_by_season,
+        profiling.BACKFILL_COVERAGE_BY_SEASON_SQL,
+    ),
     "strategy_disagreement": (profiling.strategy_disagreement, profiling.STRATEGY_DISAGREEMENT_SQL),
     "rating_staleness": (profiling.rating_staleness, profiling.RATING_STALENESS_SQL),
     "row_counts": (profiling.row_counts, profiling.ROW_COUNTS_SQL),

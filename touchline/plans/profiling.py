@@ -329,6 +329,52 @@ def backfill_coverage(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def season_of(day):
+    """Season of a match day, named by the year it starts: July to June."""
+    return F.when(F.month(day) >= 7, F.year(day)).otherwise(F.year(day) - 1)
+
+
+BACKFILL_COVERAGE_BY_SEASON_SQL = f"""
+WITH r AS ({RATINGS_SQL}), k AS ({KEYED_MATCHES_SQL}),
+f AS (SELECT CASE WHEN month(Date) >= 7 THEN year(Date) ELSE year(Date) - 1 END AS season, Division,
+  HomeElo IS NULL AS hm, AwayElo IS NULL AS am,
+  CASE WHEN HomeElo IS NULL AND ID IS NOT NULL
+       THEN (SELECT max(r.Elo) FROM r WHERE r.Club = k.HomeTeam AND r.Date <= k.Date) ELSE HomeElo END AS h,
+  CASE WHEN AwayElo IS NULL AND ID IS NOT NULL
+       THEN (SELECT max(r.Elo) FROM r WHERE r.Club = k.AwayTeam AND r.Date <= k.Date) ELSE AwayElo END AS a
+  FROM k WHERE Date IS NOT NULL)
+SELECT CAST(season AS INTEGER) AS season, Division, count(*) AS rows,
+  count(*) FILTER (WHERE hm OR am) AS missing,
+  count(*) FILTER (WHERE (hm OR am) AND h IS NOT NULL AND a IS NOT NULL AND NOT {nan_sql('h')} AND NOT {nan_sql('a')}) AS completed,
+  count(*) FILTER (WHERE (hm OR am) AND h IS NOT NULL AND a IS NOT NULL AND NOT {nan_sql('h')} AND NOT {nan_sql('a')})
+    / nullif(count(*) FILTER (WHERE hm OR am), 0) AS completed_share
+FROM f GROUP BY season, Division
+"""
+
+
+def backfill_coverage_by_season(spark: SparkSession, tables: str) -> DataFrame:
+    """Per season (July to June) and league code, for records with a valid
+    date: rows, rows missing a rating, how many of those the rating history
+    completes (both ratings real after the highest-so-far fill) and that share.
+    Shows in which seasons the rating source thinned out and whether the
+    history makes up for it."""
+    m, r = _inputs(spark, tables)
+    keyed = keyed_matches(m).where(F.col("Date").isNotNull()).withColumn(
+        "_missing", F.col("HomeElo").isNull() | F.col("AwayElo").isNull()
+    )
+    filled = backfill(keyed, standard_ratings(r), PEAK)
+    complete = F.col("_missing") & ~is_missing("HomeElo") & ~is_missing("AwayElo")
+    return (
+        filled.groupBy(season_of(F.col("Date")).alias("season"), F.col("League").alias("Division"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if("_missing").alias("missing"),
+            F.count_if(complete).alias("completed"),
+        )
+        .withColumn("completed_share", F.col("completed") / F.nullif(F.col("missing"), F.lit(0)))
+    )
+
+
 STRATEGY_DISAGREEMENT_SQL = f"""
 WITH r AS ({RATINGS_SQL}), k AS ({KEYED_MATCHES_SQL}),
 req AS (SELECT DISTINCT HomeTeam AS club, Date FROM k WHERE ID IS NOT NULL AND HomeElo IS NULL
