@@ -144,3 +144,29 @@ def test_curation_with_no_rows_reads_back_empty(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "curated")
     stored = run_curation(spark, mp, table_path(sf0001, "ratings"), out)
     assert stored.count() == 0 and stored.columns[:3] == ["Country", "League", "Date"]
+
+
+def test_upsert_that_empties_a_partition_leaves_no_stale_rows(spark, scratch_dir):
+    import datetime as dt
+
+    rows = [
+        ("ENG", "E1", dt.date(2020, 1, 1), "A", "B", 1.0, "H", 1, 0),
+        ("ENG", "E1", dt.date(2020, 1, 2), "C", "D", 2.0, "D", 0, 0),
+        ("ESP", "SP1", dt.date(2020, 1, 3), "E", "F", 3.0, "A", 0, 1),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "Country string, League string, Date date, HomeTeam string, AwayTeam string, EloDiff double, "
+        "FTResult string, FTHome int, FTAway int",
+    )
+    path = os.path.join(scratch_dir, "store")
+    write_curated(df, path)
+    feed_rows = [("2020-01-03", "E", "F", "SP1", None, None, None, "void", 7, dt.datetime(2020, 2, 1), 1)]
+    current = spark.createDataFrame(
+        feed_rows,
+        "MatchDate string, HomeTeam string, AwayTeam string, Division string, FTHome int, FTAway int, "
+        "FTResult string, status string, update_id bigint, received_at timestamp, messages bigint",
+    )
+    assert upsert_results(spark, path, current) == [("ESP", "SP1")]
+    assert sorted(r.HomeTeam for r in read_curated(spark, path).collect()) == ["A", "C"]
+    assert upsert_results(spark, path, current) == []

@@ -10,7 +10,7 @@ from touchline.functions.dates import date_text, strict_date
 from touchline.operators.ratings import PEAK
 from touchline.plans._sql import CURATED_MATCHES_VIEW, nan_sql, strict_date_sql
 from touchline.plans.curation import ONE_LEAGUE_COLUMNS, store_curated
-from touchline.sources.curated import PARTITION_COLUMNS, read_curated
+from touchline.sources.curated import PARTITION_COLUMNS, read_curated, write_curated
 from touchline.sources.tables import checkpoint_root, load_table, read_matches, read_ratings, workspace
 
 # ------------------------------------------------------------------ ingestion
@@ -234,23 +234,36 @@ def upsert_results(spark: SparkSession, path: str, current: DataFrame) -> list[t
     the files being replaced. Rerunning with the same feed changes nothing.
     Returns the rewritten (Country, League) partitions.
 
-    A partition whose rows are all removed keeps its old files, because a
-    dynamic overwrite only replaces partitions that receive rows.
+    A dynamic overwrite only replaces partitions that receive rows, so when
+    the feed removes every row of some partition, the whole dataset is
+    rewritten instead (static overwrite of the merged rows), which is the
+    only way to leave no stale rows behind.
     """
     stored = read_curated(spark, path)
     merged = _merged(stored, current)
     keys = list(PARTITION_COLUMNS)
-    touched = merged.where("_changed").select(*keys).distinct()
-    # Partitions are bounded by countries times leagues, so their list is small.
-    touched_keys = [tuple(r) for r in touched.collect()]
-    if not touched_keys:
+    # Per touched partition: does any row survive? Partitions are bounded by
+    # countries times leagues, so this summary is small.
+    touched = (
+        merged.groupBy(*keys)
+        .agg(F.max("_changed").alias("_changed"), F.min("_remove").alias("_emptied"))
+        .where("_changed")
+    )
+    summary = [tuple(r) for r in touched.collect()]
+    if not summary:
         return []
+    touched_keys = [(c, lg) for c, lg, _, _ in summary]
+    emptied = any(e for _, _, _, e in summary)
+    checkpoint_root(spark)
+    if emptied:
+        everything = merged.where(~F.col("_remove")).select(*stored.columns).checkpoint(eager=True)
+        write_curated(everything, path)
+        return touched_keys
     # The touched-partition keys are few, so they are broadcast to the scan.
     marks = touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
     rewrite = merged.join(
         F.broadcast(marks), [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys], "left_semi"
     )
-    checkpoint_root(spark)
     kept = rewrite.where(~F.col("_remove")).drop("_changed", "_remove").checkpoint(eager=True)
     (
         kept.select(*stored.columns)
