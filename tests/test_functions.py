@@ -62,3 +62,15 @@ def test_last_wins_map(spark):
     )
     got = [r[0] for r in df.select(last_wins_map(F.col("m"))).collect()]
     assert got == [{"a": 3.0, "b": 2.0}, None, None]
+
+
+def test_text_typed_never_fails_on_bad_numbers(spark):
+    from touchline.sources.tables import text_typed
+
+    df = spark.createDataFrame(
+        [("3.0", "1.5", "x"), ("abc", "", " 2 "), (None, "NaN", "y")], "a string, b string, c string"
+    )
+    got = text_typed(df, (("a", "int"), ("b", "double"), ("c", "string"), ("d", "bigint"))).collect()
+    assert got[0].a == 3 and got[0].b == 1.5 and got[0].c == "x" and got[0].d is None
+    assert got[1].a is None and got[1].b is None and got[1].c == " 2 "
+    assert got[2].a is None and got[2].b != got[2].b
