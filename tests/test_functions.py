@@ -74,3 +74,15 @@ def test_text_typed_never_fails_on_bad_numbers(spark):
     assert got[0].a == 3 and got[0].b == 1.5 and got[0].c == "x" and got[0].d is None
     assert got[1].a is None and got[1].b is None and got[1].c == " 2 "
     assert got[2].a is None and got[2].b != got[2].b
+
+
+def test_canonical_names_join_spelling_variants(spark):
+    from touchline.functions.names import canonical_name
+
+    # Made-up club names: composed and decomposed accents, case and blanks.
+    names = ["Bøvard FC", "Sévard", "Sévard", "  SÉVARD  ", "Sévard  Town", "Sévard Town", "Other"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = dict(df.select("n", canonical_name(F.col("n")).alias("k")).collect())
+    assert got["Sévard"] == got["Sévard"] == got["  SÉVARD  "] == "sévard"
+    assert got["Sévard  Town"] == got["Sévard Town"]
+    assert got["Other"] == "other"

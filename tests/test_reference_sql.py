@@ -48,6 +48,7 @@ CASES = {
     "curated_null_profile": (profiling.curated_null_profile, profiling.CURATED_NULL_PROFILE_SQL),
     "team_universe": (profiling.team_universe, profiling.TEAM_UNIVERSE_SQL),
     "unrated_teams": (profiling.unrated_teams, profiling.UNRATED_TEAMS_SQL),
+    "team_spelling_variants": (profiling.team_spelling_variants, profiling.TEAM_SPELLING_VARIANTS_SQL),
     "duplicate_match_keys": (profiling.duplicate_match_keys, profiling.DUPLICATE_MATCH_KEYS_SQL),
     "preview_rows": (profiling.preview_rows, profiling.PREVIEW_ROWS_SQL),
     "chronological_order": (profiling.chronological_order, profiling.CHRONOLOGICAL_ORDER_SQL),
@@ -85,3 +86,9 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd), sql, odd)
+
+
+def test_spelling_variants_found_on_smallest_tables(spark, sf0001):
+    got = profiling.team_spelling_variants(spark, sf0001)
+    assert got.count() > 0
+    assert_same_rows(got, profiling.TEAM_SPELLING_VARIANTS_SQL, sf0001)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import strict_date
 from touchline.functions.keys import match_key
+from touchline.functions.names import canonical_name
 from touchline.functions.numbers import half_up, is_missing
 from touchline.operators.curation import curate, standard_matches
 from touchline.operators.profile import (
@@ -586,6 +587,39 @@ def unrated_teams(spark: SparkSession, tables: str) -> DataFrame:
     return played.join(clubs, "team", "left_anti")
 
 
+def _canonical_sql(col: str) -> str:
+    return f"lower(nfc_normalize(trim(regexp_replace({col}, '\\s+', ' ', 'g'))))"
+
+
+TEAM_SPELLING_VARIANTS_SQL = f"""
+WITH s AS (SELECT HomeTeam AS team FROM matches UNION ALL SELECT AwayTeam FROM matches),
+played AS (SELECT team, count(*) AS rows FROM s WHERE team IS NOT NULL GROUP BY team),
+clubs AS (SELECT DISTINCT club AS rating_club FROM ratings WHERE club IS NOT NULL),
+unrated AS (SELECT * FROM played WHERE team NOT IN (SELECT rating_club FROM clubs))
+SELECT u.team, {_canonical_sql('u.team')} AS canonical, c.rating_club, u.rows
+FROM unrated u JOIN clubs c ON {_canonical_sql('u.team')} = {_canonical_sql('c.rating_club')}
+"""
+
+
+def team_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Team names of the match records that equal no rated club exactly but
+    match one after normalising case, blanks and accent composition, with the
+    ratings spelling to use and how many records carry the variant. These are
+    the spellings that keep the rating backfill from finding a club."""
+    m, r = _inputs(spark, tables)
+    played = (
+        sides(m.select("HomeTeam", "AwayTeam"))
+        .where(F.col("team").isNotNull())
+        .groupBy("team")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    clubs = r.select(F.col("club").alias("rating_club")).where(F.col("rating_club").isNotNull()).distinct()
+    unrated = played.join(clubs, played["team"] == clubs["rating_club"], "left_anti")
+    keyed_teams = unrated.withColumn("canonical", canonical_name(F.col("team")))
+    keyed_clubs = clubs.withColumn("canonical", canonical_name(F.col("rating_club")))
+    return keyed_teams.join(keyed_clubs, "canonical").select("team", "canonical", "rating_club", "rows")
+
+
 DUPLICATE_MATCH_KEYS_SQL = """
 SELECT MatchDate, HomeTeam, AwayTeam, sum(n) AS rows, count(*) AS distinct_rows
 FROM (SELECT MatchDate, HomeTeam, AwayTeam, n FROM (SELECT *, count(*) AS n FROM matches GROUP BY ALL)) g
