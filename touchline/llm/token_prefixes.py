@@ -1,9 +1,8 @@
 """Exact token counts of every prefix of a text, for a sentencepiece BPE model.
 
 Pieces of such a vocabulary never continue past the end of a word into the next
-space, and never hold a line feed. So the tokens of a text are those of its
-segments, a word with the spaces before it or a line feed, one after the other:
-the count at a segment's end is the count at its start plus the segment's own.
+space. So the tokens of a text are those of its segments, words with the spaces
+before them, one after the other: the count at a segment's end is the count at its start plus the segment's own.
 That recurrence gives the count of every prefix from counts of short segments,
 which repeat a lot and are remembered. Truncation and budget questions are then
 look-ups in the stored counts, without encoding the text again."""
@@ -24,11 +23,20 @@ from touchline.sources.tables import load_table
 TOKEN_LIMIT = 4096
 MODEL = "piece_bpe_32k.model"
 
-# Segments a Python worker remembers before it starts over.
-MEMORY = 400_000
+# Segments a Python worker remembers before it starts over, and the characters
+# of text whose new segments it encodes at once.
+MEMORY = 1_000_000
+CHUNK = 4_000_000
 
 # The model writes a space as U+2581, so that character in a text is a space.
-_SEGMENT = re.compile("[ ▁]*[^ ▁\n]+|[ ▁]+|\n")
+_SEGMENT = re.compile("[ ▁]([ ▁]*[^ ▁]*)")
+
+
+def _segments(text: str) -> list[str]:
+    """Words with the spaces before them, each without its first space. The
+    model puts a space before every text, so every segment has one."""
+    text = " " + text
+    return _SEGMENT.findall(text) if "  " in text or "▁" in text else text[1:].split(" ")
 
 
 class PrefixCounter:
@@ -44,33 +52,28 @@ class PrefixCounter:
         self.known: dict[str, int] = {}
 
     def _count(self, segments: list[str]) -> list[int]:
-        # The model puts a space before every text. A line feed keeps it apart
-        # from the segment: two tokens that are not the segment's.
-        return [len(x) - 2 for x in self.model.encode(["\n" + s for s in segments], num_threads=1)]
-
-    def _segments(self, text: str) -> list[str]:
-        """The segments of the text with the space that the model puts first."""
-        segments = _SEGMENT.findall(" " + text) if text else []
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        new = list(set(segments).difference(self.known))
-        if new:
-            self.known.update(zip(new, self._count(new)))
-        return segments
-
-    def total(self, text: str) -> int:
-        """Tokens of the whole text: the last of its prefix counts."""
-        return sum(map(self.known.__getitem__, self._segments(text)))
+        # A line feed keeps the segment apart from the space that the model
+        # puts first: two tokens that are not the segment's.
+        return [len(x) - 2 for x in self.model.encode(["\n " + s for s in segments], num_threads=1)]
+
+    def totals(self, texts: list[str]) -> list[int]:
+        """Tokens of each whole text: the last of its prefix counts."""
+        known, split = self.known, [_segments(t) if t else [] for t in texts]
+        if len(known) > MEMORY:
+            known.clear()
+        new = list({s for segments in split for s in segments if s not in known})
+        known.update(zip(new, self._count(new)))
+        return [sum(map(known.__getitem__, segments)) for segments in split]
 
     def at_every_prefix(self, text: str) -> list[int]:
         """Tokens of ``text[:k]`` for k from 0 to the length of the text.
 
         A longer prefix can have fewer tokens, as a merge joins earlier ones."""
         counts, before = [0], 0
-        for i, s in enumerate(self._segments(text)):
-            starts = range(1 + (i == 0), len(s) + 1)
-            counts += [before + c for c in self._count([s[:k] for k in starts])]
-            before += self.known[s]
+        for i, s in enumerate(_segments(text) if text else []):
+            within = self._count([s[:k] for k in range(len(s) + 1)])
+            counts += [before + c for c in within[i == 0 :]]
+            before += within[-1]
         return counts
 
 
@@ -108,9 +111,11 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT) ->
 
     @F.pandas_udf("long")
     def total(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(model_file)
         for texts in batches:
-            yield texts.map(lambda t: counter.total(t or "")).astype("int64")
+            texts = texts.fillna("")
+            chunk = texts.str.len().cumsum() // CHUNK
+            counts = [n for _, part in texts.groupby(chunk) for n in _counter(model_file).totals(part.tolist())]
+            yield pd.Series(counts, dtype="int64")
 
     return docs.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), total("text").alias("n_tokens")
