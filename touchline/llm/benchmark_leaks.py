@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.texts import text_chunks
 from touchline.sources.tables import load_table
 
 MIN_SCORE = 0.7
@@ -30,8 +31,8 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
 # Items in one broadcast index; a larger benchmark takes several passes.
 INDEX_ITEMS = 20_000
-# Words of text searched at once.
-CHUNK_WORDS = 1_000_000
+# Characters of text searched at once.
+CHUNK = 6_000_000
 
 # ASCII letters in lower case, digits and all other scripts are word characters;
 # ASCII punctuation and blanks part words.
@@ -178,8 +179,7 @@ def leaked_items(
     def found_in(index, names) -> DataFrame:
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rough = batch["text"].str.len().fillna(0).cumsum() // (6 * CHUNK_WORDS)
-                for _, part in batch.groupby(rough):
+                for part in text_chunks(batch, CHUNK):
                     best: dict[tuple[int, int], tuple[float, float, float]] = {}
                     for t, item, score, passage in index.value.search([_words(x) for x in part["text"]]):
                         question, answer = index.value.overlaps(item, passage)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.texts import join_on, stored
+from touchline.llm.texts import join_on, stored, whole_groups
 from touchline.sources.tables import load_table
 
 SHINGLE_WORDS = 3
@@ -141,29 +141,13 @@ def _linked(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[n
 
 
 def links_within_keys(max_bits: int):
-    """Verified links from rows sorted by key, a batch at a time. Only the last
-    group of a batch waits for the next."""
+    """Verified links from rows sorted by key."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, prints = np.zeros(0, np.int32), np.zeros(0, np.uint64)
-
-        def frame(upto: int) -> pd.DataFrame:
-            found = _linked(keys[:upto], prints[:upto], max_bits) if upto else []
+        for rows in whole_groups(batches, "key"):
+            found = _linked(rows["key"].to_numpy(), rows["print"].to_numpy().view(np.uint64), max_bits)
             a, b = (np.concatenate([x[i] for x in found] or [np.zeros(0, np.uint64)]).view(np.int64) for i in (0, 1))
-            return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-        waiting = []
-        for batch in batches:
-            waiting.append((batch["key"].to_numpy(), batch["print"].to_numpy().view(np.uint64)))
-            if waiting[-1][0][-1] == waiting[0][0][0]:
-                continue  # one group so far
-            keys, prints = (np.concatenate([w[i] for w in waiting]) for i in (0, 1))
-            last = int(np.searchsorted(keys, keys[-1]))
-            yield frame(last)
-            waiting = [(keys[last:], prints[last:])]
-        if waiting:
-            keys, prints = (np.concatenate([w[i] for w in waiting]) for i in (0, 1))
-            yield frame(len(keys))
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
     return search
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +44,28 @@ def join_on(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str =
     for k in keys:
         on &= F.col(k).eqNullSafe(F.col(f"_right_{k}"))
     return left.join(renamed, on, how).drop(*[f"_right_{k}" for k in keys])
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Batches sorted by ``key``, cut anew so that no key spans two of them.
+    Only the last key of a batch waits for the next batch."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        waiting.append(batch)
+        keys = batch[key].to_numpy()
+        if keys[-1] != waiting[0][key].iat[0]:
+            rows = pd.concat(waiting, ignore_index=True) if len(waiting) > 1 else batch
+            last = len(rows) - (len(keys) - int(np.flatnonzero(keys != keys[-1])[-1]) - 1 if keys[0] != keys[-1] else len(keys))
+            yield rows.iloc[:last]
+            waiting = [rows.iloc[last:]]
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
+def text_chunks(batch: pd.DataFrame, characters: int) -> Iterator[pd.DataFrame]:
+    """Parts of a batch that hold about so many characters of ``text`` each."""
+    sizes = np.array([len(t) if t else 0 for t in batch["text"]], dtype=np.int64)
+    for _, part in batch.groupby(np.cumsum(sizes) // characters):
+        yield part

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.texts import text_chunks
 from touchline.sources.tables import load_table
 
 TOKEN_LIMIT = 4096
@@ -56,7 +57,7 @@ class PrefixCounter:
         # puts first: two tokens that are not the segment's.
         return [len(x) - 2 for x in self.model.encode(["\n " + s for s in segments], num_threads=1)]
 
-    def totals(self, texts: list[str]) -> list[int]:
+    def totals(self, texts: list[str | None]) -> list[int]:
         """Tokens of each whole text: the last of its prefix counts."""
         known, split = self.known, [_segments(t) if t else [] for t in texts]
         if len(known) > MEMORY:
@@ -112,9 +113,8 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT) ->
     @F.pandas_udf("long")
     def total(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            texts = texts.fillna("")
-            chunk = texts.str.len().cumsum() // CHUNK
-            counts = [n for _, part in texts.groupby(chunk) for n in _counter(model_file).totals(part.tolist())]
+            parts = text_chunks(texts.to_frame("text"), CHUNK)
+            counts = [n for part in parts for n in _counter(model_file).totals(part["text"].tolist())]
             yield pd.Series(counts, dtype="int64")
 
     return docs.select(
