@@ -26,6 +26,11 @@ GRAM_BYTES = 16
 # Characters of text handled at once.
 CHUNK = 2_000_000
 
+# Runs with the same cutting substring that one task compares among themselves.
+COMMON_RUNS = 500_000
+# Added to the strings of a run whose strings are to be compared alone.
+_ALONE = 1 << 20
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(30)
 
@@ -38,8 +43,8 @@ def _mix(h: np.ndarray, x: np.ndarray) -> np.ndarray:
 class Strings:
     """Hashes of the byte strings of many texts laid end to end."""
 
-    def __init__(self, texts: Iterable[str | None], length: int) -> None:
-        texts = [(t or "").encode() for t in texts]
+    def __init__(self, texts: Iterable[bytes], length: int) -> None:
+        texts = list(texts)
         self.length = length
         self.sizes = np.array([len(t) for t in texts], dtype=np.int64)
         self.ends = np.cumsum(self.sizes)
@@ -95,27 +100,30 @@ def _earlier(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 _RUNS = "gram long, run long, doc_id long, start int, strings int"
 
 
+def _rows(text: np.ndarray, ids: np.ndarray, start: np.ndarray, count: np.ndarray, gram: np.ndarray, run: np.ndarray) -> pd.DataFrame:
+    """Rows of the runs, those settled here that follow each other as one."""
+    done = _earlier(run, ids)
+    follows = (start[1:] == start[:-1] + count[:-1]) & (text[1:] == text[:-1]) & done[:-1]
+    rows = np.flatnonzero(~(done & np.r_[False, follows][: len(done)]))
+    count = np.add.reduceat(count, rows) if len(rows) else count
+    return pd.DataFrame(
+        {
+            "gram": gram[rows].view(np.int64),
+            "run": run[rows].view(np.int64),
+            "doc_id": ids[rows],
+            "start": start[rows].astype(np.int32),
+            "strings": np.where(done[rows], -count, count).astype(np.int32),
+        }
+    )
+
+
 def _find_runs(length: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (p for b in batches for p in text_chunks(b, CHUNK)):
-            strings = Strings(part["text"], length)
+            strings = Strings([(t or "").encode() for t in part["text"]], length)
             text, start, count, gram, run = strings.runs()
             ids = part["doc_id"].to_numpy()[text]
-            done = _earlier(run, ids)
-            # Settled runs that follow each other in a text become one row.
-            joins = done & np.r_[False, done[:-1] & (start[1:] == start[:-1] + count[:-1])][: len(done)]
-            rows = np.flatnonzero(~joins)
-            count = np.add.reduceat(count, rows) if len(rows) else count
-            start = start - (strings.ends - strings.sizes)[text]
-            yield pd.DataFrame(
-                {
-                    "gram": gram[rows].view(np.int64),
-                    "run": run[rows].view(np.int64),
-                    "doc_id": ids[rows],
-                    "start": start[rows].astype(np.int32),
-                    "strings": np.where(done[rows], -count, count).astype(np.int32),
-                }
-            )
+            yield _rows(text, ids, start - (strings.ends - strings.sizes)[text], count, gram, run)
 
     return find
 
@@ -123,51 +131,76 @@ def _find_runs(length: int):
 def _settle_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs that an earlier document has whole (negative ``strings``), and those
     to be compared string by string, as another document cuts at the same
-    substring but differs elsewhere in the run."""
-    for rows in whole_groups(batches, "gram"):
+    substring but differs elsewhere in the run.
+
+    If one substring cuts more runs than a task should hold, all of them are
+    compared string by string, each string under a key of its own."""
+    common = None
+    for rows in whole_groups(batches, "gram", COMMON_RUNS):
+        if len(rows) >= COMMON_RUNS and rows["gram"].iat[0] == rows["gram"].iat[-1]:
+            common = rows["gram"].iat[0]
         count = rows["strings"].to_numpy()
         open_ = count > 0
         settled, rows, count = rows[~open_], rows[open_], count[open_]
         gram, run, ids = (rows[c].to_numpy() for c in ("gram", "run", "doc_id"))
         found = _earlier(run, ids)
         at = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]][: len(gram)])
-        sizes = np.diff(np.r_[at, len(gram)])
         varied = np.zeros(len(gram), bool)
         if len(at):
             runs_differ, ids_differ = (np.minimum.reduceat(x, at) != np.maximum.reduceat(x, at) for x in (run, ids))
-            varied = np.repeat(runs_differ & ids_differ, sizes)
-        keep = found | varied
-        rows = rows.assign(strings=np.where(found, -count, count))[keep]
+            varied = np.repeat(runs_differ & ids_differ, np.diff(np.r_[at, len(gram)]))
+        alone = ~found & (gram == common if common is not None else False)
+        rows = rows.assign(strings=np.where(found, -count, count + alone * _ALONE))[found | varied | alone]
         yield pd.concat([settled, rows])[["doc_id", "start", "strings"]]
 
 
-def _find_strings(length: int):
-    """Single strings of the runs that are still open."""
+_OPEN = "key long, doc_id long, start int, strings int, bytes binary"
+
+
+def _open_runs(length: int):
+    """The bytes of runs that are still open, by the substring that cuts them,
+    or of their single strings by their hash."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (p for b in batches for p in text_chunks(b[b["marks"].notna()], CHUNK)):
-            strings = Strings(part["text"], length)
-            marks = [np.asarray(m, dtype=np.int64) for m in part["marks"]]
-            text = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
-            start, count = _unpack(np.concatenate([*marks, np.zeros(0, np.int64)]))
-            text, start, count = (x[count > 0] for x in (text, start, count))
-            place = np.repeat(start - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
-            text = np.repeat(text, count)
-            run = strings.hashes(place + (strings.ends - strings.sizes)[text])
-            ids = part["doc_id"].to_numpy()[text]
-            yield pd.DataFrame(
-                {
-                    "gram": run.view(np.int64),
-                    "run": run.view(np.int64),
-                    "doc_id": ids,
-                    "start": place.astype(np.int32),
-                    "strings": np.where(_earlier(run, ids), -1, 1).astype(np.int32),
-                }
-            )
+            found, single = [], []
+            for doc_id, text, marks in zip(part["doc_id"], part["text"], part["marks"]):
+                start, count = _unpack(np.asarray(marks, dtype=np.int64))
+                raw = (text or "").encode()
+                for a, n in zip(start[count > 0].tolist(), count[count > 0].tolist()):
+                    if n < _ALONE:
+                        found.append((doc_id, a, n, raw[a : a + n - 1 + length]))
+                    else:
+                        single += [(doc_id, k, 1, raw[k : k + length]) for k in range(a, a + n - _ALONE)]
+            for rows, alone in ((found, False), (single, True)):
+                frame = pd.DataFrame(rows, columns=["doc_id", "start", "strings", "bytes"])
+                strings = Strings(frame["bytes"], length)
+                keys = strings.hashes(strings.ends - strings.sizes) if alone else strings.runs()[3]
+                if alone:  # one document of a chunk stands for all with the string
+                    later = _earlier(keys, frame["doc_id"].to_numpy(dtype=np.int64))
+                    frame = frame.assign(strings=np.where(later, -1, 1), bytes=frame["bytes"].where(~later, None))
+                yield frame.assign(key=keys.view(np.int64))[["key", "doc_id", "start", "strings", "bytes"]]
 
     return find
 
 
+def _settle_strings(length: int):
+    """Strings of open runs that an earlier document has."""
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, "key"):
+            settled, rows = rows[rows["strings"] < 0], rows[rows["strings"] > 0]
+            strings, count = Strings(rows["bytes"], length), rows["strings"].to_numpy(dtype=np.int64)
+            row = np.repeat(np.arange(len(rows)), count)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            later = _earlier(strings.hashes(place + (strings.ends - strings.sizes)[row]), rows["doc_id"].to_numpy()[row])
+            start = (rows["start"].to_numpy()[row] + place)[later]
+            found = pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row][later], "start": start, "strings": -1})
+            yield pd.concat([settled[["doc_id", "start", "strings"]], found]).astype({"start": "int32", "strings": "int32"})
+
+    return settle
+
+
 def _pack(start, strings):
     """Start and signed number of strings as one long."""
     return F.shiftleft(start.cast("long"), 32).bitwiseOR(strings.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
@@ -177,10 +210,6 @@ def _unpack(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return marks >> 32, marks.astype(np.int32).astype(np.int64)
 
 
-def _settled(rows: DataFrame) -> DataFrame:
-    return rows.repartition("gram").sortWithinPartitions("gram").mapInPandas(_settle_runs, "doc_id long, start int, strings int")
-
-
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, the ``kept`` bytes of its text in
     UTF-8, ``n_bytes``, ``n_removed`` and the number ``n_spans`` of removed
@@ -193,11 +222,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     if length < GRAM_BYTES + 8:
         raise ValueError(f"passages need at least {GRAM_BYTES + 8} bytes")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = _settled(texts.where("doc_id is not null").mapInPandas(_find_runs(length), _RUNS))
+    marked = "doc_id long, start int, strings int"
+
+    def by_key(rows: DataFrame, key: str) -> DataFrame:
+        return rows.repartition(key).sortWithinPartitions(key)
+
+    runs = by_key(texts.where("doc_id is not null").mapInPandas(_find_runs(length), _RUNS), "gram").mapInPandas(_settle_runs, marked)
     mark = _pack(F.col("start"), F.col("strings")).alias("mark")
     marks = stored(runs.select("doc_id", mark).groupBy("doc_id").agg(F.collect_list("mark").alias("marks")), "passage-runs")
     # Both joins shuffle the same texts by the same key: Spark does that once.
-    singles = _settled(texts.join(marks, "doc_id", "left").mapInPandas(_find_strings(length), _RUNS)).where("strings < 0")
+    open_runs = texts.join(marks, "doc_id", "left").mapInPandas(_open_runs(length), _OPEN)
+    singles = by_key(open_runs, "key").mapInPandas(_settle_strings(length), marked)
     found = marks.select("doc_id", F.filter("marks", lambda m: m.bitwiseAND(F.lit(1 << 31)) != 0).alias("marks")).unionByName(
         singles.select("doc_id", mark).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
     )

@@ -46,9 +46,10 @@ def join_on(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str =
     return left.join(renamed, on, how).drop(*[f"_right_{k}" for k in keys])
 
 
-def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+def whole_groups(batches: Iterator[pd.DataFrame], key: str, most: int | None = None) -> Iterator[pd.DataFrame]:
     """Batches sorted by ``key``, cut anew so that no key spans two of them.
-    Only the last key of a batch waits for the next batch."""
+    Only the last key of a batch waits for the next batch. A key with ``most``
+    rows or more comes in several parts, the first of at least so many rows."""
     waiting: list[pd.DataFrame] = []
     for batch in batches:
         if not len(batch):
@@ -60,6 +61,9 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
             last = len(rows) - (len(keys) - int(np.flatnonzero(keys != keys[-1])[-1]) - 1 if keys[0] != keys[-1] else len(keys))
             yield rows.iloc[:last]
             waiting = [rows.iloc[last:]]
+        elif most and sum(map(len, waiting)) >= most:
+            yield pd.concat(waiting, ignore_index=True)
+            waiting = []
     if waiting:
         yield pd.concat(waiting, ignore_index=True)
 
