@@ -140,7 +140,8 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows += [(page_id, host, path, None, n) for path, n in page.tags.items()]
             texts = Counter((path, _token(path, text)) for path, text, main, _ in page.blocks if main)
             rows += [(page_id, host, path, token, n) for (path, token), n in texts.items()]
-        yield pd.DataFrame(rows, columns=["page_id", "host", "path", "token", "n"]).astype({"token": "Int64"})
+        frame = pd.DataFrame(rows, columns=["page_id", "host", "path", "token", "n"], dtype=object)
+        yield frame.astype({"token": "Int64", "n": "int64"})
 
 
 def template_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
