@@ -47,4 +47,4 @@ def memory_mb(text: Column | str) -> Column:
     number = F.regexp_extract(t, MEMORY_PATTERN, 1).cast("double")
     unit = F.lower(F.regexp_extract(t, MEMORY_PATTERN, 3))
     factor = F.when(unit == "g", F.lit(1000.0)).otherwise(F.lit(1.0))
-    return F.when(ok, (number * factor).cast("int"))
+    return F.when(ok, (number * factor).try_cast("int"))

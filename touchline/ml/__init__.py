@@ -2,7 +2,7 @@
 
 from touchline.ml.features import DEFAULT_FEATURES, MissingAsValue, feature_pipeline, prepare_features
 from touchline.ml.models import ModelSpec, accuracy, train_and_evaluate
-from touchline.ml.split import assign_parts, hash_split, random_split
+from touchline.ml.split import assign_parts, random_split
 
 __all__ = [
     "DEFAULT_FEATURES",
@@ -11,7 +11,6 @@ __all__ = [
     "accuracy",
     "assign_parts",
     "feature_pipeline",
-    "hash_split",
     "prepare_features",
     "random_split",
     "train_and_evaluate",

@@ -23,7 +23,7 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 def distinct_with_null(c: str):
     """Exact distinct count of a column where null, when present, is one value."""
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull()).cast("long")
+    return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull()).cast("long"), F.lit(0))
 
 
 def sides(df: DataFrame, home: str = "HomeTeam", away: str = "AwayTeam") -> DataFrame:

@@ -208,26 +208,25 @@ def rating_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 def _asof_by_key(spark: SparkSession, tables: str, team: str, out: str) -> DataFrame:
     m, r = _inputs(spark, tables)
     keyed = keyed_matches(m).where(F.col("ID").isNotNull()).select("ID", team, "Date")
-    per_key = keyed.distinct()
+    # A key names one fixture unless team names contain "_"; then the first of
+    # its fixtures by team and date stands for it.
+    first = F.min(F.struct(team, "Date")).alias("_f")
+    per_key = keyed.groupBy("ID").agg(first).select("ID", f"_f.{team}", "_f.Date")
     lookup = asof_ratings(per_key.select(F.col(team).alias("Club"), "Date"), standard_ratings(r))
-    joined = per_key.join(
+    return per_key.join(
         lookup.select(F.col("Club").alias(team), "Date", F.col("peak").alias(out)),
         [team, "Date"],
         "left",
-    )
-    # A key names one fixture unless team names contain "_"; then the key's
-    # rows are combined, taking the highest rating among them.
-    return joined.groupBy("ID").agg(
-        F.min(team).alias(team), F.min("Date").alias("Date"), F.max(out).alias(out)
-    )
+    ).select("ID", team, "Date", out)
 
 
 def _asof_sql(team: str, out: str) -> str:
     return f"""
-WITH r AS ({RATINGS_SQL}), k AS ({KEYED_MATCHES_SQL})
-SELECT k.ID, min(k.{team}) AS {team}, min(k.Date) AS Date, max(r.Elo) AS {out}
+WITH r AS ({RATINGS_SQL}), m AS ({KEYED_MATCHES_SQL}),
+k AS (SELECT DISTINCT ON (ID) ID, {team}, Date FROM m WHERE ID IS NOT NULL ORDER BY ID, {team}, Date)
+SELECT k.ID, k.{team}, k.Date, max(r.Elo) AS {out}
 FROM k LEFT JOIN r ON r.Club = k.{team} AND r.Date <= k.Date
-WHERE k.ID IS NOT NULL GROUP BY k.ID
+GROUP BY k.ID, k.{team}, k.Date
 """
 
 

@@ -58,8 +58,8 @@ def normalize_runs(runs: DataFrame) -> DataFrame:
         bins.cast("int").alias("max_bins"),
         F.col("config.test_size").alias("test_size"),
         F.col("config.train_size").alias("train_size"),
-        (m["accuracy"] * 100).cast("int").alias("accuracy"),
-        *[(m[t] * 1000).cast("long").alias(t) for t in TIME_MEASURES],
+        (m["accuracy"] * 100).try_cast("int").alias("accuracy"),
+        *[(m[t] * 1000).try_cast("long").alias(t) for t in TIME_MEASURES],
         last_wins_map(F.col("resource_metrics")).alias("extras"),
     )
 

@@ -107,8 +107,8 @@ def read_matches(spark: SparkSession, folder: str, keep_extra: bool = True) -> D
 
 def text_typed(df: DataFrame, columns: tuple[tuple[str, str], ...], keep_extra: bool = True) -> DataFrame:
     """Text columns (as CSV delivers them) converted by name to ``columns``'
-    types without failing on bad text: numbers go through double (so ``3.0``
-    becomes the integer 3), text that is no number becomes null, and extra
+    types without failing on bad text: whole numbers keep every digit, ``3.0``
+    becomes the integer 3, text that is no number becomes null, and extra
     columns pass through as text."""
     present = set(df.columns)
     known = [n for n, _ in columns]
@@ -119,7 +119,8 @@ def text_typed(df: DataFrame, columns: tuple[tuple[str, str], ...], keep_extra:
         elif kind == "string":
             out.append(F.col(name).cast("string").alias(name))
         elif kind in ("int", "bigint"):
-            out.append(F.col(name).try_cast("double").try_cast(kind).alias(name))
+            exact = F.col(name).try_cast(kind)
+            out.append(F.coalesce(exact, F.col(name).try_cast("double").try_cast(kind)).alias(name))
         else:
             out.append(F.col(name).try_cast(kind).alias(name))
     if keep_extra:
@@ -127,13 +128,15 @@ def text_typed(df: DataFrame, columns: tuple[tuple[str, str], ...], keep_extra:
     return df.select(*out)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """CSV files with a header row, every column as text. No inference pass
     (inference would type ``20:00:00`` as a timestamp on today's date), and
     columns are later bound by header name, never by position. Blanks around
-    values are kept: names differ by them."""
+    values are kept: names differ by them. With ``line_breaks``, quoted text may
+    hold line breaks, and a file is then read by one task."""
     return (
         spark.read.option("header", True)
+        .option("multiLine", line_breaks)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

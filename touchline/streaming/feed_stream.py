@@ -1,19 +1,17 @@
 """Consume the live results feed and keep a table of each fixture's current
-result, upserted by fixture."""
+result."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.feed import FIXTURE, REPORTED
-from touchline.sources.tables import checkpoint_root, workspace
+from touchline.sources.tables import workspace
 from touchline.streaming.sources import stream_table, table_glob
 
 RESULT_COLUMNS = FIXTURE + REPORTED + ("messages",)
-BUCKETS = 64
 
 
 def running_results(updates: DataFrame) -> DataFrame:
@@ -36,40 +34,6 @@ def running_results(updates: DataFrame) -> DataFrame:
     )
 
 
-def fixture_bucket() -> F.Column:
-    """Storage bucket of a fixture: a hash of its key, so an upsert rewrites
-    only the buckets its fixtures fall in."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in FIXTURE]), F.lit(BUCKETS)).cast("int")
-
-
-def upsert_fixtures(spark: SparkSession, changed: DataFrame, table_path: str, exists: bool) -> None:
-    """Replace the rows of ``changed`` fixtures in the results table.
-
-    Only buckets holding a changed fixture are rewritten (dynamic partition
-    overwrite); their merged rows are checkpointed first, cutting the lineage
-    to the files being replaced. Replaying the same batch gives the same
-    table, so the upsert is idempotent.
-    """
-    changed = changed.withColumn("bucket", fixture_bucket())
-    if exists:
-        current = spark.read.parquet(table_path)
-        buckets = changed.select("bucket").distinct()
-        kept = current.join(F.broadcast(buckets), "bucket", "left_semi").join(
-            changed.select(*FIXTURE), list(FIXTURE), "left_anti"
-        )
-        merged = kept.unionByName(changed.select(*kept.columns))
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = changed
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-
-
 def start_results_stream(
     spark: SparkSession,
     updates: DataFrame,
@@ -78,43 +42,39 @@ def start_results_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping the results table at ``table_path`` current from the
-    ``updates`` stream. Progress and per-fixture state are in ``checkpoint``;
-    a stop and restart neither loses nor double-counts messages."""
+    ``updates`` stream. Progress and per-fixture state are in ``checkpoint``.
+
+    Each batch writes the current rows of its changed fixtures to a folder of
+    its own id and touches nothing else. A batch that broke off at any point is
+    replayed with the same id and replaces only itself, so a stop and restart
+    neither loses nor double-counts messages."""
     state = running_results(updates)
-    written = {"exists": False}
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read more than once; each read recomputes it from the
-        # same committed state version, so all reads agree.
-        if batch.isEmpty():
-            return
-        exists = written["exists"] or _has_table(spark, table_path)
-        upsert_fixtures(spark, batch, table_path, exists)
-        written["exists"] = True
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # The first batch is stored even if empty, so that the table exists.
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     writer = (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(store)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    """Whether a results table has been stored at ``path`` (a restart finds
-    the one written before the stop)."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+def read_results(spark: SparkSession, table_path: str) -> DataFrame:
+    """The results table, one row per fixture: that of its latest batch."""
+    rows = spark.read.parquet(table_path)
+    latest = F.max(F.struct("batch", *[F.col(c) for c in RESULT_COLUMNS if c not in FIXTURE])).alias("_m")
+    return rows.groupBy(*FIXTURE).agg(latest).select(*FIXTURE, *[F.col(f"_m.{c}") for c in RESULT_COLUMNS if c not in FIXTURE])
 
 
-def read_results(spark: SparkSession, table_path: str) -> DataFrame:
-    """The results table, one row per fixture."""
-    return spark.read.parquet(table_path).select(*RESULT_COLUMNS)
+def compact_results(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Store the current rows alone in a new table, as its batch -1, to which a
+    stopped stream can go on writing."""
+    read_results(spark, table_path).write.parquet(f"{new_path}/batch=-1")
 
 
 def stream_match_updates(spark: SparkSession, tables: str) -> DataFrame:
