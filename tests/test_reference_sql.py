@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from touchline.plans import curation, feed, modeling, profiling, runs
+from touchline.plans import curation, feed, modeling, profiling, results, runs
 from touchline.streaming import curate_stream, feed_stream, summary_stream
 
 from conftest import assert_same_rows
@@ -70,6 +70,10 @@ CASES = {
     "fastest_run_per_model": (runs.fastest_run_per_model, runs.FASTEST_RUN_PER_MODEL_SQL),
     "model_time_ratio": (runs.model_time_ratio, runs.MODEL_TIME_RATIO_SQL),
     "failed_runs": (runs.failed_runs, runs.FAILED_RUNS_SQL),
+    "season_standings": (results.season_standings, results.SEASON_STANDINGS_SQL),
+    "odds_calibration": (results.odds_calibration, results.ODDS_CALIBRATION_SQL),
+    "reconcile_results_feed": (results.reconcile_results_feed, results.RECONCILE_RESULTS_FEED_SQL),
+    "backfill_form": (results.backfill_form, results.BACKFILL_FORM_SQL),
     "stream_curate_matches": (curate_stream.stream_curate_matches, curation.CURATE_MATCHES_SQL),
     "stream_league_summary": (summary_stream.stream_league_summary, curation.LEAGUE_SUMMARY_SQL),
     "stream_match_updates": (feed_stream.stream_match_updates, feed.CURRENT_MATCH_RESULTS_SQL),
