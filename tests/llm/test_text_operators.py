@@ -192,6 +192,17 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert "short line" in found[2]
 
 
+def test_copies_can_stay_whole(spark):
+    shared = [f"the {word} line has more than enough fields to recur" for word in ("first", "second", "third")]
+    own = [f"{word} stands in one of the documents only, whatever the others say" for word in ("Apple", "Pear", "Plum", "Fig")]
+    rows = [(1, "\n".join(shared)), (2, "\n".join(shared)), (3, "\n".join([*own, shared[0]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for most, copy, dropped in ((1.0, "", 3), (0.5, rows[1][1], 0)):
+        found = {r["doc_id"]: r for r in drop_recurring_lines(docs, max_loss=most).collect()}
+        assert (found[2]["text"], found[2]["n_dropped"]) == (copy, dropped)
+        assert found[3]["text"] == "\n".join(own)
+
+
 def test_leaks_need_question_and_answer(spark):
     item = " ".join(f"term{i}" for i in range(24))
     words = item.split()

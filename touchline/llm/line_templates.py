@@ -93,10 +93,15 @@ def drop_recurring_lines(
     leading_fields: int = LEADING_FIELDS,
     min_fields: int = MIN_FIELDS,
     min_similarity: float = MIN_SIMILARITY,
+    max_loss: float = 1.0,
 ) -> DataFrame:
     """``docs`` without recurring lines in ``text``, plus ``n_lines`` before and
     ``n_dropped``.
 
+    A document that would lose more than ``max_loss`` of its characters repeats
+    another one rather than its boilerplate, and stays whole: set this where
+    near duplicates are removed later, which need their full text.
+
     The other lines stay byte for byte. A null text stays null and an empty one
     empty. A document without ``doc_id`` is left as it is. Rows with the same
     ``doc_id`` count as one document. Other columns pass through."""
@@ -105,10 +110,13 @@ def drop_recurring_lines(
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+    whole = F.length("_rest") < F.length("text") * (1 - max_loss)
     return (
         docs.join(drops, "doc_id", "left")
         .withColumn("_lines", lines)
-        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(text))
+        .withColumn("_rest", F.when(F.col("_dropped").isNotNull(), text))
+        .withColumn("_dropped", F.when(~whole, F.col("_dropped")))
+        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.col("_rest")))
         .withColumn("n_lines", F.greatest(F.size("_lines"), F.lit(0)))
         .withColumn("n_dropped", F.greatest(F.size("_dropped"), F.lit(0)))
         .select(*docs.columns, "n_lines", "n_dropped")
