@@ -72,8 +72,7 @@ def recurring_lines(
     leaves = stored(_recurring(once, "leaf").select("leaf"), "shared-leaves")
     places = stored(once.join(leaves, "leaf", "left_semi").select("doc_id", "pos"), "varied-lines")
     varied = stored(
-        lines.join(leaves, "leaf", "left_semi")
-        .join(places, ["doc_id", "pos"], "left_semi")
+        lines.join(places, ["doc_id", "pos"], "left_semi")
         .select("doc_id", "pos", "leaf", F.transform(F.split("line", " "), lambda f: F.xxhash64(f)).alias("fields")),
         "varied-fields",
     )
