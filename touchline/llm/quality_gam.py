@@ -193,7 +193,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     )
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
     features = F.pandas_udf(lambda t: pd.Series(list(_matrix(t))), "array<double>")
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select(features("text").alias("x"), "label").toPandas()
+    # At most ``sample_rows`` ids and labels, so the texts need not be shuffled.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(features("text").alias("x"), "label").toPandas()
     x = np.array(rows["x"].tolist(), dtype=float).reshape(-1, len(FEATURES))
     order = np.lexsort((*x.T, rows["label"]))  # the order in which rows arrive must not matter
     return fit_additive_model(x[order], rows["label"].to_numpy(dtype=float)[order])
