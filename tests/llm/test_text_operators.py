@@ -189,6 +189,7 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[0] == rows[0][1] and found[None] == lines[0]
     assert found[1] == rows[1][1].replace(lines[1] + "\n", "")
+    assert found[2] == rows[2][1].replace(lines[2] + "\n", "")
     assert "short line" in found[2]
 
 

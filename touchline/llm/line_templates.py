@@ -3,9 +3,9 @@
 A fixed-depth tree parses lines as log messages: by their number of fields,
 then by their leading fields, digits aside. Lines in one leaf that agree in most
 fields share a template, the other fields being variable. A template found in
-several documents is boilerplate: its first document keeps the line, so no
-wording is lost from the corpus, and all others lose it. Only column
-expressions, joins and grouped aggregates are used."""
+several documents is boilerplate: its first document keeps the line, and all
+others lose it. Only column expressions, joins and grouped aggregates are
+used."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from touchline.llm.texts import stored
 from touchline.sources.tables import load_table
 
 LEADING_FIELDS = 3
-# Shorter lines recur by chance and are never dropped.
+# Shorter lines have no variable fields.
 MIN_FIELDS = 5
 MIN_SIMILARITY = 0.8
 
@@ -36,55 +36,65 @@ def _lines(docs: DataFrame, leading_fields: int, min_fields: int) -> DataFrame:
     )
 
 
-def _recurring(lines: DataFrame, *template: str) -> DataFrame:
-    """Templates of several documents, with the ``first`` of these."""
+def _recurring(lines: DataFrame) -> DataFrame:
+    """Lines of several documents, with the ``first`` of these."""
     return (
-        lines.groupBy(*template)
+        lines.groupBy("whole")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first <> last")
         .drop("last")
     )
 
 
-def _similarity(fields: Column, template: Column) -> Column:
-    same = F.aggregate(F.zip_with(fields, template, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+def _similarity(fields: Column, others: Column) -> Column:
+    same = F.aggregate(F.zip_with(fields, others, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
     return same / F.size(fields)
 
 
+def _variants(lines: DataFrame, narrow: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``whole`` line of which a document before its first one has a
+    variant. Lines that recur take part once, by their first place."""
+    several = (F.min("doc_id") < F.max("doc_id")) & (F.min("whole") < F.max("whole"))
+    leaves = narrow.groupBy("leaf").agg(several.alias("several")).where("several").select("leaf")
+    places = (
+        narrow.join(stored(leaves, "shared-leaves"), "leaf", "left_semi")
+        .groupBy("leaf", "whole")
+        .agg(F.min(F.struct("doc_id", "pos")).alias("place"))
+        .select("place.*", "whole")
+    )
+    varied = lines.join(stored(places, "varied-lines"), ["doc_id", "pos"]).select(
+        "leaf", F.struct("doc_id", "whole", F.transform(F.split("line", " "), lambda f: F.xxhash64(f)).alias("fields")).alias("line")
+    )
+    # The earliest come first: most lines of a common template meet their like at once.
+    leaves = varied.groupBy("leaf").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+
+    def has_earlier(line: Column) -> Column:
+        return F.exists(
+            "lines", lambda x: (x["doc_id"] < line["doc_id"]) & (_similarity(line["fields"], x["fields"]) >= min_similarity)
+        )
+
+    return leaves.select(F.explode(F.filter("lines", has_earlier)).alias("line")).select("line.whole")
+
+
 def recurring_lines(
     docs: DataFrame,
     leading_fields: int = LEADING_FIELDS,
     min_fields: int = MIN_FIELDS,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """``doc_id`` and ``pos`` of the lines to drop.
+    """``doc_id`` and ``pos`` of the lines to drop: those of which an earlier
+    document has an equal line, digits aside, or one in the same leaf that agrees
+    in at least ``min_similarity`` of the fields.
 
-    Lines equal but for digits are found by one hash. For leaves that still hold
-    other lines of several documents, the most frequent value of each field
-    makes the template, and lines that agree with it in at least
-    ``min_similarity`` of their fields belong to it."""
+    Equal lines are found by one hash. Each different line of a leaf is compared
+    with the others, so a leaf can hold any number of templates."""
     lines = _lines(docs, leading_fields, min_fields)
     narrow = stored(lines.select("doc_id", "pos", "leaf", F.xxhash64("line").alias("whole")), "lines")
-    equal = stored(_recurring(narrow, "whole"), "equal-lines")
-    dropped = narrow.join(equal, "whole").where("doc_id <> first").select("doc_id", "pos")
-
-    once = narrow.join(equal, "whole", "left_anti")
-    leaves = stored(_recurring(once, "leaf").select("leaf"), "shared-leaves")
-    places = stored(once.join(leaves, "leaf", "left_semi").select("doc_id", "pos"), "varied-lines")
-    varied = stored(
-        lines.join(places, ["doc_id", "pos"], "left_semi")
-        .select("doc_id", "pos", "leaf", F.transform(F.split("line", " "), lambda f: F.xxhash64(f)).alias("fields")),
-        "varied-fields",
-    )
-    counts = varied.select("leaf", F.posexplode("fields").alias("i", "field")).groupBy("leaf", "i", "field").agg(F.count("*").alias("n"))
-    usual = counts.groupBy("leaf", "i").agg(F.max_by("field", F.struct("n", "field")).alias("field"))
-    templates = usual.groupBy("leaf").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("i", "field"))), lambda x: x["field"]).alias("template")
-    )
-    matching = varied.join(templates, "leaf").where(_similarity(F.col("fields"), F.col("template")) >= min_similarity)
-    matching = stored(matching.select("doc_id", "pos", "leaf"), "matching-lines")
-    more = matching.join(_recurring(matching, "leaf"), "leaf").where("doc_id <> first").select("doc_id", "pos")
-    return dropped.unionByName(more)
+    variants = stored(_variants(lines, narrow, min_similarity), "variants")
+    equal = _recurring(narrow).join(variants, "whole", "left_anti")
+    # Variants have no document that keeps them.
+    keepers = stored(equal.unionByName(variants, allowMissingColumns=True), "recurring-lines")
+    return narrow.join(keepers, "whole").where("first is null or doc_id <> first").select("doc_id", "pos")
 
 
 def drop_recurring_lines(
