@@ -193,6 +193,13 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert "short line" in found[2]
 
 
+def test_a_leaf_can_hold_several_templates(spark):
+    templates = ["Read all the news about cars and roads from {}", "Read all the mail that our oldest friends sent {}"]
+    rows = [(i, templates[i % 2].format(name)) for i, name in enumerate(["Rome", "Oslo", "Bonn", "Bern", "Kyiv", "Lima"])]
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: text if i < 2 else "" for i, text in rows}
+
+
 def test_copies_can_stay_whole(spark):
     shared = [f"the {word} line has more than enough fields to recur" for word in ("first", "second", "third")]
     own = [f"{word} stands in one of the documents only, whatever the others say" for word in ("Apple", "Pear", "Plum", "Fig")]
