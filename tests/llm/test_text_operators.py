@@ -200,6 +200,13 @@ def test_a_leaf_can_hold_several_templates(spark):
     assert found == {i: text if i < 2 else "" for i, text in rows}
 
 
+def test_lines_of_few_fields_recur_exactly(spark):
+    chinese = "本网站的所有内容均受版权保护,未经许可不得转载。"
+    rows = [(i, f"All rights reserved.\n}}\nPage {i}\n7") for i in range(6)] + [(6, chinese), (7, chinese)]
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: text if i in (0, 6) else f"}}\nPage {i}\n7" if i < 6 else "" for i, text in rows}
+
+
 def test_copies_can_stay_whole(spark):
     shared = [f"the {word} line has more than enough fields to recur" for word in ("first", "second", "third")]
     own = [f"{word} stands in one of the documents only, whatever the others say" for word in ("Apple", "Pear", "Plum", "Fig")]

@@ -4,8 +4,8 @@ A fixed-depth tree parses lines as log messages: by their number of fields,
 then by their leading fields, digits aside. Lines in one leaf that agree in most
 fields share a template, the other fields being variable. A template found in
 several documents is boilerplate: its first document keeps the line, and all
-others lose it. Only column expressions, joins and grouped aggregates are
-used."""
+others lose it. Lines of a few fields have no variable ones and must recur
+exactly. Only column expressions, joins and grouped aggregates are used."""
 
 from __future__ import annotations
 
@@ -19,31 +19,36 @@ LEADING_FIELDS = 3
 # Shorter lines have no variable fields.
 MIN_FIELDS = 5
 MIN_SIMILARITY = 0.8
+# Lines of few fields and bytes recur by chance, so they count as boilerplate from
+# this many documents on. Text written without spaces has few fields but many bytes.
+BRIEF_BYTES = 40
+MIN_BRIEF_DOCUMENTS = 5
 
 
 def _lines(docs: DataFrame, leading_fields: int, min_fields: int) -> DataFrame:
-    """Long enough lines with their place, leaf and number of fields; runs of
-    digits are the same in every line."""
-    text = F.regexp_replace("text", "[0-9]+", "0")
+    """Lines with their place. Those of ``min_fields`` or more have a leaf, and
+    runs of digits are the same in all of them. Shorter ones have none, and are
+    left out if they hold no letter, like numbers and brackets."""
     line = F.trim(F.col("line"))
     fields = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+    long = F.col("fields") >= min_fields
     return (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
         .select("doc_id", "pos", line.alias("line"), fields.alias("fields"))
-        .where(F.col("fields") >= min_fields)
-        .withColumn("leaf", F.xxhash64("fields", F.substring_index("line", " ", leading_fields)))
+        .where(long | F.col("line").rlike(r"\p{L}"))
+        .withColumn("line", F.when(long, F.regexp_replace("line", "[0-9]+", "0")).otherwise(F.col("line")))
+        .withColumn("leaf", F.when(long, F.xxhash64("fields", F.substring_index("line", " ", leading_fields))))
+        .withColumn("brief", ~long & (F.octet_length("line") < BRIEF_BYTES))
     )
 
 
-def _recurring(lines: DataFrame) -> DataFrame:
+def _recurring(lines: DataFrame, min_brief_documents: int) -> DataFrame:
     """Lines of several documents, with the ``first`` of these."""
-    return (
-        lines.groupBy("whole")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first <> last")
-        .drop("last")
-    )
+    first = F.min("doc_id").alias("first")
+    long = lines.where("not brief").groupBy("whole").agg(first, F.max("doc_id").alias("last")).where("first <> last")
+    brief = lines.where("brief").select("whole", "doc_id").distinct().groupBy("whole").agg(first, F.count("*").alias("n"))
+    return long.drop("last").unionByName(brief.where((F.col("n") > 1) & (F.col("n") >= min_brief_documents)).drop("n"))
 
 
 def _similarity(fields: Column, others: Column) -> Column:
@@ -55,7 +60,7 @@ def _variants(lines: DataFrame, narrow: DataFrame, min_similarity: float) -> Dat
     """Each ``whole`` line of which a document before its first one has a
     variant. Lines that recur take part once, by their first place."""
     several = (F.min("doc_id") < F.max("doc_id")) & (F.min("whole") < F.max("whole"))
-    leaves = narrow.groupBy("leaf").agg(several.alias("several")).where("several").select("leaf")
+    leaves = narrow.where("leaf is not null").groupBy("leaf").agg(several.alias("several")).where("several").select("leaf")
     places = (
         narrow.join(stored(leaves, "shared-leaves"), "leaf", "left_semi")
         .groupBy("leaf", "whole")
@@ -81,17 +86,19 @@ def recurring_lines(
     leading_fields: int = LEADING_FIELDS,
     min_fields: int = MIN_FIELDS,
     min_similarity: float = MIN_SIMILARITY,
+    min_brief_documents: int = MIN_BRIEF_DOCUMENTS,
 ) -> DataFrame:
     """``doc_id`` and ``pos`` of the lines to drop: those of which an earlier
     document has an equal line, digits aside, or one in the same leaf that agrees
-    in at least ``min_similarity`` of the fields.
+    in at least ``min_similarity`` of the fields. Lines of less than ``min_fields``
+    must be equal in full, and brief ones stand in ``min_brief_documents``.
 
     Equal lines are found by one hash. Each different line of a leaf is compared
     with the others, so a leaf can hold any number of templates."""
     lines = _lines(docs, leading_fields, min_fields)
-    narrow = stored(lines.select("doc_id", "pos", "leaf", F.xxhash64("line").alias("whole")), "lines")
+    narrow = stored(lines.select("doc_id", "pos", "leaf", "brief", F.xxhash64("line").alias("whole")), "lines")
     variants = stored(_variants(lines, narrow, min_similarity), "variants")
-    equal = _recurring(narrow).join(variants, "whole", "left_anti")
+    equal = _recurring(narrow, min_brief_documents).join(variants, "whole", "left_anti")
     # Variants have no document that keeps them.
     keepers = stored(equal.unionByName(variants, allowMissingColumns=True), "recurring-lines")
     return narrow.join(keepers, "whole").where("first is null or doc_id <> first").select("doc_id", "pos")
