@@ -26,13 +26,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, each without lines that an earlier document has. Those that
-    are copies for the most part stay whole for the comparison of documents."""
-    return drop_recurring_lines(docs, max_loss=0.5).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """All documents, each without lines that an earlier document has. Near
+    duplicates of an earlier document stay whole and name it in ``copy_of``, as
+    what is left without common lines no longer shows what they are."""
+    copies = near_duplicate_groups(docs).where("doc_id <> component_id").groupBy("doc_id").agg(F.min("component_id").alias("copy_of"))
+    marked = stored(docs.join(stored(copies, "copies"), "doc_id", "left").select(*docs.columns, "copy_of"), "marked-documents")
+    others = drop_recurring_lines(marked.where("copy_of is null")).select(marked.columns)
+    return others.unionByName(marked.where("copy_of is not null")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group, and none
+    that is known as a copy."""
+    if "copy_of" in docs.columns:
+        docs = docs.where("copy_of is null").drop("copy_of")
     others = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
 

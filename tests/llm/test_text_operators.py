@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from corpus_pipeline import drop_repeated_lines, keep_one_of_each_group
 from touchline.llm import repeated_passages
 from touchline.llm.benchmark_leaks import leaked_items
 from touchline.llm.components import connected_components
@@ -218,6 +219,15 @@ def test_copies_can_stay_whole(spark):
         assert found[3]["text"] == "\n".join(own)
 
 
+def test_no_copy_and_no_repeated_line_outlasts_the_pipeline(spark):
+    a, b, c, d = ("\n".join(f"{k}{i} starts line {k} of text {k}{i} here" for i in "pqrstuvw") for k in "abcd")
+    rows = [(1, a), (2, b), (3, f"{a[:131]}\n{c}"), (4, f"{a[:131]}\n{c}"), (5, f"{a}\n{b}\n{d[:32]}")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = keep_one_of_each_group(spark, drop_repeated_lines(spark, docs, ""), "").collect()
+    lines = [line for r in left for line in r["text"].split("\n")]
+    assert {r["doc_id"] for r in left} == {1, 2, 3, 5} and len(lines) == len(set(lines))
+
+
 def test_leaks_need_question_and_answer(spark):
     item = " ".join(f"term{i}" for i in range(24))
     words = item.split()
