@@ -46,6 +46,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str =
     return left.join(renamed, on, how).drop(*[f"_right_{k}" for k in keys])
 
 
+def join_counted(left: DataFrame, counted: DataFrame, keys: list[str], most: int = 20_000) -> DataFrame:
+    """Join ``left`` to the rows of ``counted``, which has each key once, with the
+    number ``n`` of its rows in ``left``.
+
+    A key with more than one in ``most`` of these rows is common. There are at
+    most ``most`` such keys, so they are broadcast and their rows stay where they
+    are. All others are shuffled, and none of them can fill a task."""
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") * most > total
+    common = F.broadcast(counted.where(is_common).drop("n"))
+    rare = left.join(common.select(keys), keys, "left_anti").join(counted.where(~is_common).drop("n").hint("merge"), keys)
+    return left.join(common, keys).unionByName(rare)
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str, most: int | None = None) -> Iterator[pd.DataFrame]:
     """Batches sorted by ``key``, cut anew so that no key spans two of them.
     Only the last key of a batch waits for the next batch. A key with ``most``
