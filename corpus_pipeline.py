@@ -20,40 +20,46 @@ from touchline.sources.tables import load_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts. A null text is judged like
+    an empty one, and repeated rows alike."""
     model = fit_quality_model(docs, load_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where(F.col("score") >= GOOD_FROM).select(docs.columns)
+    return score_quality(docs, model, "_quality").where(F.col("_quality") >= GOOD_FROM).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, each without lines that an earlier document has. Near
-    duplicates of an earlier document stay whole and name it in ``copy_of``, as
-    what is left without common lines no longer shows what they are."""
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").groupBy("doc_id").agg(F.min("component_id").alias("copy_of"))
-    marked = stored(docs.join(stored(copies, "copies"), "doc_id", "left").select(*docs.columns, "copy_of"), "marked-documents")
-    others = drop_recurring_lines(marked.where("copy_of is null")).select(marked.columns)
-    return others.unionByName(marked.where("copy_of is not null")).withColumn("n_chars", F.length("text").cast("long"))
+    """All documents, each without lines that an earlier document has. Copies of a
+    document lose the same lines as that one, so they stay copies. Null and empty
+    texts stay as they are, and rows with the same ``doc_id`` lose the same lines."""
+    own = {c: f"_own_{c}" for c in ("n_lines", "n_dropped")}
+    found = drop_recurring_lines(docs.withColumnsRenamed(own), keep_copies=True).drop(*own)
+    return found.withColumnsRenamed({v: k for k, v in own.items()}).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``docs`` without those that ``ids`` names. The texts move at every size of
+    the ids, so that a larger corpus needs in proportion what a small one did."""
+    return docs.join(stored(ids, name).hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, and none
-    that is known as a copy."""
-    if "copy_of" in docs.columns:
-        docs = docs.where("copy_of is null").drop("copy_of")
-    others = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group. Documents
+    without words are one group. Rows with the same ``doc_id`` stay or go together."""
+    groups = near_duplicate_groups(docs)
+    return _without(docs, groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a benchmark item."""
-    leaks = leaked_items(docs, load_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    """Documents without a benchmark item. Null and empty texts hold none."""
+    leaks = leaked_items(docs, load_table(spark, sf_dir, "benchmark"))
+    return _without(docs, leaks.select("doc_id").distinct(), "leaks")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mixture, with the number of ``passes`` over each."""
-    mixed = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("passes"))
-    return docs.join(stored(mixed, "mixture"), "doc_id").select(*docs.columns, "passes")
+    """The documents of the mixture, with the number of ``passes`` over each in
+    place of a column of that name. Null and empty texts are never taken, nor is a
+    row without ``doc_id``."""
+    mixed = mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("passes"))
+    return docs.drop("passes").join(stored(mixed, "mixture").hint("shuffle_hash"), "doc_id")
 
 
 STAGES = [

@@ -12,13 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from corpus_pipeline import drop_repeated_lines, keep_one_of_each_group
+from corpus_pipeline import drop_repeated_lines, keep_one_of_each_group, mix_by_source
 from touchline.llm import repeated_passages
 from touchline.llm.benchmark_leaks import leaked_items
 from touchline.llm.components import connected_components
 from touchline.llm.golay_simhash import codeword_keys, fingerprint, near_duplicate_groups
 from touchline.llm.line_templates import drop_recurring_lines
-from touchline.llm.mixing import choose_lengths, mix_sources
+from touchline.llm.mixing import choose_lengths, mix_sources, source_targets
 from touchline.llm.outliers import judge_statistics, text_statistics
 from touchline.llm.quality_gam import FEATURES, fit_additive_model, fit_quality_model, score_quality
 from touchline.llm.repeated_passages import remove_repeated_passages
@@ -109,10 +109,25 @@ def test_lengths_fill_the_budget_as_well_as_possible(counts, budget):
         reach = {r + k * s for r in reach for k in range(counts[s] + 1)}
     take = choose_lengths(sizes, [counts[s] for s in sizes], budget)
     assert all(0 <= t <= counts[s] for s, t in zip(sizes, take))
-    total = sum(s * t for s, t in zip(sizes, take))
-    assert total <= budget
-    if len(sizes) == 1:
-        assert total == max(r for r in reach if r <= budget)
+    assert sum(s * t for s, t in zip(sizes, take)) == max(r for r in reach if r <= budget)
+
+
+def test_targets_equal_shares_handed_out_in_rounds(spark):
+    """Full sources leave, and what they cannot take goes to the others."""
+    rng = np.random.default_rng(4)
+    for sizes in ([400] * 5, [100, 40, 20, 100, 40, 20], [7], [0, 0], [0, 900, 5], *rng.integers(0, 2000, (4, 7)).tolist()):
+        totals = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+        weight = {i: (5, 2, 1)[i % 3] for i in range(len(sizes))}
+        want, budget, open_ = {}, 1.5 * sum(sizes), set(weight)
+        while open_:
+            level = budget / sum(weight[i] for i in open_)
+            full = {i for i in open_ if level * weight[i] >= 2 * sizes[i]}
+            want |= {i: 2.0 * sizes[i] for i in full} if full else {i: level * weight[i] for i in open_}
+            budget -= sum(2 * sizes[i] for i in full)
+            open_ = open_ - full if full else set()
+        found = {int(r["source"][1:]): r["target"] for r in source_targets(totals, (5, 2, 1), 1.5, 2).collect()}
+        assert found == pytest.approx(want)
+        assert sum(found.values()) == pytest.approx(1.5 * sum(sizes))
 
 
 def test_mixture_meets_its_targets(spark):
@@ -208,13 +223,32 @@ def test_lines_of_few_fields_recur_exactly(spark):
     assert found == {i: text if i in (0, 6) else f"}}\nPage {i}\n7" if i < 6 else "" for i, text in rows}
 
 
+def test_numbers_and_dates_of_birth_stay(spark):
+    lines = [f"{day} {day * 3} {100 + day} 4 2\nBorn {day} May {1870 + day} in Rome" for day in range(1, 9)]
+    rows = list(enumerate([*lines, "Read on page 12 of our paper", "Read on page 31 of our paper"]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()} == dict(rows)
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs, min_varied_documents=2).collect()}
+    assert found == dict(rows[:-1]) | {9: ""}
+
+
+def test_clashing_columns_pass_through_the_stages(spark):
+    text = "\n".join(f"line {i} has words enough to be found in both texts" for i in "abcdefgh")
+    rows = [(i, text + f"\nown{i} " * (i % 2), 5, 6, 7, 8.5, "x") for i in range(4)] + [(9, None, 5, 6, 7, 8.5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, n_lines long, passes long, score double, source string")
+    cleaned = drop_repeated_lines(spark, docs, "")
+    assert cleaned.columns == docs.columns and {tuple(r)[3:6] for r in cleaned.collect()} == {(6, 7, 8.5)}
+    mixed = mix_by_source(spark, docs, "")
+    assert sorted(mixed.columns) == sorted(docs.columns) and {r["passes"] for r in mixed.collect()} <= {1, 2}
+
+
 def test_copies_can_stay_whole(spark):
     shared = [f"the {word} line has more than enough fields to recur" for word in ("first", "second", "third")]
     own = [f"{word} stands in one of the documents only, whatever the others say" for word in ("Apple", "Pear", "Plum", "Fig")]
     rows = [(1, "\n".join(shared)), (2, "\n".join(shared)), (3, "\n".join([*own, shared[0]]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for most, copy, dropped in ((1.0, "", 3), (0.5, rows[1][1], 0)):
-        found = {r["doc_id"]: r for r in drop_recurring_lines(docs, max_loss=most).collect()}
+    for keep_copies, copy, dropped in ((False, "", 3), (True, rows[1][1], 0)):
+        found = {r["doc_id"]: r for r in drop_recurring_lines(docs, keep_copies).collect()}
         assert (found[2]["text"], found[2]["n_dropped"]) == (copy, dropped)
         assert found[3]["text"] == "\n".join(own)
 

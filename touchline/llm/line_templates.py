@@ -1,84 +1,33 @@
 """Drop lines whose template recurs across documents.
 
-A fixed-depth tree parses lines as log messages: by their number of fields,
-then by their leading fields, digits aside. Lines in one leaf that agree in most
-fields share a template, the other fields being variable. A template found in
-several documents is boilerplate: its first document keeps the line, and all
-others lose it. Lines of a few fields have no variable ones and must recur
-exactly. Only column expressions, joins and grouped aggregates are used."""
+A fixed-depth tree parses lines as log messages: by their number of fields, then
+by their leading fields. A template in a leaf is a line with one stretch of its
+other fields blanked, a stretch at a time; numbers are blanked too where they are
+few. Lines of one template thus share a hash, and no line is compared with
+another. A template found in several documents is boilerplate: its first document
+keeps the line, and all others lose it. Only column expressions, joins and grouped
+aggregates are used."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import stored
+from touchline.llm.texts import join_counted, stored
 from touchline.sources.tables import load_table
 
 LEADING_FIELDS = 3
 # Shorter lines have no variable fields.
 MIN_FIELDS = 5
 MIN_SIMILARITY = 0.8
+# Documents that make a template with variable fields boilerplate.
+MIN_VARIED_DOCUMENTS = 3
 # Lines of few fields and bytes recur by chance, so they count as boilerplate from
 # this many documents on. Text written without spaces has few fields but many bytes.
 BRIEF_BYTES = 40
 MIN_BRIEF_DOCUMENTS = 5
-
-
-def _lines(docs: DataFrame, leading_fields: int, min_fields: int) -> DataFrame:
-    """Lines with their place. Those of ``min_fields`` or more have a leaf, and
-    runs of digits are the same in all of them. Shorter ones have none, and are
-    left out if they hold no letter, like numbers and brackets."""
-    line = F.trim(F.col("line"))
-    fields = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    long = F.col("fields") >= min_fields
-    return (
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-        .select("doc_id", "pos", line.alias("line"), fields.alias("fields"))
-        .where(long | F.col("line").rlike(r"\p{L}"))
-        .withColumn("line", F.when(long, F.regexp_replace("line", "[0-9]+", "0")).otherwise(F.col("line")))
-        .withColumn("leaf", F.when(long, F.xxhash64("fields", F.substring_index("line", " ", leading_fields))))
-        .withColumn("brief", ~long & (F.octet_length("line") < BRIEF_BYTES))
-    )
-
-
-def _recurring(lines: DataFrame, min_brief_documents: int) -> DataFrame:
-    """Lines of several documents, with the ``first`` of these."""
-    first = F.min("doc_id").alias("first")
-    long = lines.where("not brief").groupBy("whole").agg(first, F.max("doc_id").alias("last")).where("first <> last")
-    brief = lines.where("brief").select("whole", "doc_id").distinct().groupBy("whole").agg(first, F.count("*").alias("n"))
-    return long.drop("last").unionByName(brief.where((F.col("n") > 1) & (F.col("n") >= min_brief_documents)).drop("n"))
-
-
-def _similarity(fields: Column, others: Column) -> Column:
-    same = F.aggregate(F.zip_with(fields, others, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    return same / F.size(fields)
-
-
-def _variants(lines: DataFrame, narrow: DataFrame, min_similarity: float) -> DataFrame:
-    """Each ``whole`` line of which a document before its first one has a
-    variant. Lines that recur take part once, by their first place."""
-    several = (F.min("doc_id") < F.max("doc_id")) & (F.min("whole") < F.max("whole"))
-    leaves = narrow.where("leaf is not null").groupBy("leaf").agg(several.alias("several")).where("several").select("leaf")
-    places = (
-        narrow.join(stored(leaves, "shared-leaves"), "leaf", "left_semi")
-        .groupBy("leaf", "whole")
-        .agg(F.min(F.struct("doc_id", "pos")).alias("place"))
-        .select("place.*", "whole")
-    )
-    varied = lines.join(stored(places, "varied-lines"), ["doc_id", "pos"]).select(
-        "leaf", F.struct("doc_id", "whole", F.transform(F.split("line", " "), lambda f: F.xxhash64(f)).alias("fields")).alias("line")
-    )
-    # The earliest come first: most lines of a common template meet their like at once.
-    leaves = varied.groupBy("leaf").agg(F.sort_array(F.collect_list("line")).alias("lines"))
-
-    def has_earlier(line: Column) -> Column:
-        return F.exists(
-            "lines", lambda x: (x["doc_id"] < line["doc_id"]) & (_similarity(line["fields"], x["fields"]) >= min_similarity)
-        )
-
-    return leaves.select(F.explode(F.filter("lines", has_earlier)).alias("line")).select("line.whole")
+# Share of a text that comes from one earlier document if it is a copy of it.
+COPY_SHARE = 0.9
 
 
 def recurring_lines(
@@ -86,56 +35,86 @@ def recurring_lines(
     leading_fields: int = LEADING_FIELDS,
     min_fields: int = MIN_FIELDS,
     min_similarity: float = MIN_SIMILARITY,
+    min_varied_documents: int = MIN_VARIED_DOCUMENTS,
+    brief_bytes: int = BRIEF_BYTES,
     min_brief_documents: int = MIN_BRIEF_DOCUMENTS,
 ) -> DataFrame:
-    """``doc_id`` and ``pos`` of the lines to drop: those of which an earlier
-    document has an equal line, digits aside, or one in the same leaf that agrees
-    in at least ``min_similarity`` of the fields. Lines of less than ``min_fields``
-    must be equal in full, and brief ones stand in ``min_brief_documents``.
-
-    Equal lines are found by one hash. Each different line of a leaf is compared
-    with the others, so a leaf can hold any number of templates."""
-    lines = _lines(docs, leading_fields, min_fields)
-    narrow = stored(lines.select("doc_id", "pos", "leaf", "brief", F.xxhash64("line").alias("whole")), "lines")
-    variants = stored(_variants(lines, narrow, min_similarity), "variants")
-    equal = _recurring(narrow, min_brief_documents).join(variants, "whole", "left_anti")
-    # Variants have no document that keeps them.
-    keepers = stored(equal.unionByName(variants, allowMissingColumns=True), "recurring-lines")
-    return narrow.join(keepers, "whole").where("first is null or doc_id <> first").select("doc_id", "pos")
+    """``doc_id`` and ``pos`` of the lines to drop, their length ``chars`` and the
+    ``first`` document that has the line or its template.
+
+    Equal lines recur from the second document on; those of less than ``min_fields``
+    fields and ``brief_bytes`` bytes from ``min_brief_documents`` on. Templates with
+    variable fields need ``min_varied_documents``. At a ``min_similarity`` of 0.8 a
+    fifth of the fields is blanked at a time, and numbers are blanked if they are in
+    no more fields than that, so dates of birth stay apart. Lines without a letter, such as
+    numbers and brackets, are never dropped."""
+    line, size, start = F.col("line"), F.col("size"), F.col("start")
+    long = size >= min_fields
+    brief = ~long & (F.octet_length(line) < brief_bytes)
+    stretch = F.greatest(F.floor(size * (1 - min_similarity) + 1e-9), F.lit(1)).cast("int")
+    few_numbers = F.regexp_count(line, F.lit("[^ 0-9]*[0-9][^ ]*")) <= F.col("stretch")
+    starts = F.when(long, F.sequence(F.lit(leading_fields), size - 1, F.col("stretch"))).otherwise(F.array())
+    before, after = (F.call_function("substring_index", F.col("pattern"), F.lit(" "), n) for n in (start, F.least(start + F.col("stretch") - size, F.lit(0))))
+    lines = (
+        docs.where(F.col("doc_id").isNotNull())
+        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+        .select("doc_id", "pos", F.trim("line").alias("line"))
+        .where(line.rlike(r"\p{L}"))
+        .withColumn("size", F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1)
+        .withColumn("stretch", stretch)
+        .withColumn("pattern", F.when(few_numbers, F.regexp_replace(line, "[0-9]+", "0")).otherwise(line))
+        # Start 0 stands for the line as it is.
+        .withColumn("start", F.explode(F.concat(F.array(F.lit(0)), starts)))
+        .select(
+            "doc_id",
+            "pos",
+            F.length(line).alias("chars"),
+            F.when(start == 0, F.xxhash64(line)).otherwise(F.xxhash64(size, start, before, after)).alias("key"),
+            F.when(start > 0, max(min_varied_documents, 2)).when(brief, max(min_brief_documents, 2)).otherwise(2).alias("needed"),
+        )
+    )
+    lines = stored(lines, "line-templates")
+    counted = lines.groupBy("key", "needed").agg(
+        F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"), F.count("*").alias("n")
+    )
+    recurring = stored(counted.where(F.col("documents") >= F.col("needed")).select("key", "first", "n"), "recurring-templates")
+    found = join_counted(lines.select("doc_id", "pos", "chars", "key"), recurring, ["key"]).where("first < doc_id")
+    return found.groupBy("doc_id", "pos", "chars").agg(F.min("first").alias("first"))
 
 
-def drop_recurring_lines(
-    docs: DataFrame,
-    leading_fields: int = LEADING_FIELDS,
-    min_fields: int = MIN_FIELDS,
-    min_similarity: float = MIN_SIMILARITY,
-    max_loss: float = 1.0,
-) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, keep_copies: bool = False, copy_share: float = COPY_SHARE, **settings) -> DataFrame:
     """``docs`` without recurring lines in ``text``, plus ``n_lines`` before and
-    ``n_dropped``.
+    ``n_dropped``, which replace columns of these names. ``settings`` are those of
+    ``recurring_lines``.
 
-    A document that would lose more than ``max_loss`` of its characters repeats
-    another one rather than its boilerplate, and stays whole: set this where
-    near duplicates are removed later, which need their full text.
+    With ``keep_copies``, a document whose text comes from one earlier document, to
+    ``copy_share`` of what no third document has, loses the same lines as that one
+    and no more. Copies then stay equal, so a later search for near duplicates finds
+    them; without it, nothing but their brief lines would be left.
 
     The other lines stay byte for byte. A null text stays null and an empty one
     empty. A document without ``doc_id`` is left as it is. Rows with the same
     ``doc_id`` count as one document. Other columns pass through."""
-    found = recurring_lines(docs.select("doc_id", "text"), leading_fields, min_fields, min_similarity)
-    drops = stored(found.groupBy("doc_id").agg(F.collect_set("pos").alias("_dropped")), "dropped-lines")
-    lines = F.split("text", "\n")
+    found = recurring_lines(docs.select("doc_id", "text"), **settings)
+    by_first = found.groupBy("doc_id", "first").agg(F.sum("chars").alias("chars"), F.collect_list("pos").alias("lines"))
+    drops = by_first.groupBy("doc_id").agg(F.collect_list(F.struct("chars", "first", "lines")).alias("_sources"))
+    main = F.array_max(F.transform("_sources", lambda s: F.struct(s["chars"], -s["first"])))
+    left = F.length("text") - F.aggregate("_sources", F.lit(0).cast("long"), lambda n, s: n + s["chars"]) + main["chars"]
+    original = F.when(F.lit(keep_copies) & (main["chars"] >= copy_share * left), -main["col2"])
+    gone = F.flatten(F.transform(F.filter("_sources", lambda s: ~s["first"].eqNullSafe(F.col("_original"))), lambda s: s["lines"]))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    whole = F.length("_rest") < F.length("text") * (1 - max_loss)
+    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return (
-        docs.join(drops, "doc_id", "left")
-        .withColumn("_lines", lines)
-        .withColumn("_rest", F.when(F.col("_dropped").isNotNull(), text))
-        .withColumn("_dropped", F.when(~whole, F.col("_dropped")))
-        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.col("_rest")))
+        # One side is small, but texts move at every size, so that needs can be foreseen.
+        docs.join(drops.hint("shuffle_hash"), "doc_id", "left")
+        .withColumn("_original", original)
+        .withColumn("_dropped", gone)
+        .withColumn("_lines", F.split("text", "\n"))
+        .withColumn("text", F.when(F.size("_dropped") > 0, text).otherwise(F.col("text")))
         .withColumn("n_lines", F.greatest(F.size("_lines"), F.lit(0)))
         .withColumn("n_dropped", F.greatest(F.size("_dropped"), F.lit(0)))
-        .select(*docs.columns, "n_lines", "n_dropped")
+        .select(*others, "n_lines", "n_dropped")
     )
 
 

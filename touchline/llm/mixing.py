@@ -40,7 +40,8 @@ def source_targets(
     The budget is split by weight; a target stops at ``max_passes`` times its
     source, and the excess goes to the others by weight until none is above.
     In order of cap per weight, the capped sources come first; the first
-    source below its cap fixes the words per weight of all that follow."""
+    source below its cap fixes the words per weight of all that follow. Among
+    sources of equal cap per weight that is the one with the highest level."""
     by_name = Window.orderBy(F.col("source").isNull(), "source")
     by_cap = Window.orderBy("cap_per_weight", F.col("source").isNull(), "source")
     everything = Window.partitionBy()
@@ -56,22 +57,23 @@ def source_targets(
         .withColumn("cap", F.col("source_size") * float(max_passes))
         .withColumn("cap_per_weight", F.col("cap") / F.col("weight"))
         .withColumn("level", level)
-        .withColumn("level", F.min(F.when(F.col("level") < F.col("cap_per_weight"), F.struct("cap_per_weight", "level"))).over(everything)["level"])
+        .withColumn("level", F.min(F.when(F.col("level") < F.col("cap_per_weight"), F.struct("cap_per_weight", -F.col("level")))).over(everything)["col2"])
         .select(
             "source",
             "source_size",
-            F.least(F.col("cap"), F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target"),
+            F.least(F.col("cap"), F.coalesce(-F.col("level") * F.col("weight"), F.col("cap"))).alias("target"),
         )
     )
 
 
 def choose_lengths(sizes: list[int], counts: list[int], budget: int) -> list[int]:
     """How many documents of each size to take, so that their sizes sum to
-    ``budget`` or to the nearest sum below it that the knapsack finds."""
+    ``budget`` or to the nearest sum below it. The knapsack settles the last
+    ``KNAPSACK_WORDS`` of the budget, so smaller budgets are met as well as they can be."""
     total = sum(s * c for s, c in zip(sizes, counts))
     if total <= budget:
         return list(counts)
-    take = [c * budget // total for c in counts]
+    take = [c * max(budget - KNAPSACK_WORDS, 0) // total for c in counts]
     left = budget - sum(s * t for s, t in zip(sizes, take))
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
     for i in order:

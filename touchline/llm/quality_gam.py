@@ -200,16 +200,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     return fit_additive_model(x[order], rows["label"].to_numpy(dtype=float)[order])
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``docs`` with ``score`` from 0 to 1 added; a null text scores like an
-    empty one."""
+def score_quality(docs: DataFrame, model: AdditiveModel, name: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1 as column ``name``, in place of one that has
+    it; a null text scores like an empty one."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(model.score(_matrix(texts)))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(name, score("text"))
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
