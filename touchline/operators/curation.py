@@ -90,6 +90,7 @@ def curate(
     keep_match_time: bool = False,
     lookup: str = "window",
     interval_tables=None,
+    played: bool = True,
 ) -> DataFrame:
     """Clean and enrich raw match records.
 
@@ -97,8 +98,9 @@ def curate(
     ``ID``, missing form values as 0, missing ratings filled from the rating
     history (``strategy`` ``"peak"``: highest so far; ``"latest"``: most recent
     snapshot), rows still lacking a real rating dropped, ``EloDiff`` rounded
-    half-up to 2 places, rows without any result dropped, and the leading
-    columns moved to the front. The rows are not sorted: stored order is not
+    half-up to 2 places, rows without any result dropped, an empty country or
+    league replaced by null, and the leading columns moved to the front. With
+    ``played`` off, the rows without any result are kept instead of the others. The rows are not sorted: stored order is not
     kept by a partitioned write anyway (see ``chronological_order``).
 
     ``lookup`` picks the rating lookup plan: ``"window"`` (batch; one running
@@ -107,7 +109,7 @@ def curate(
     may be passed as ``interval_tables``).
     """
     ratings = standard_ratings(ratings_raw)
-    m = standard_matches(matches_raw).where(has_any_result())
+    m = standard_matches(matches_raw).where(has_any_result() if played else ~has_any_result())
     m = m.withColumn("ID", match_key())
     m = m.withColumns({c: missing_to(c, 0.0) for c in FORM_COLUMNS if c in m.columns})
     if lookup == "window":
@@ -121,6 +123,7 @@ def curate(
     # are built from the records alone.
     m = with_country(m, ratings, rules)
     m = m.withColumn("EloDiff", half_up(F.col("HomeElo") - F.col("AwayElo"), 2))
+    m = m.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("Country", "League")})
     dropped = set(DROPPED_COLUMNS)
     if keep_match_time:
         dropped.discard("MatchTime")

@@ -93,7 +93,7 @@ f AS (
   FROM k LEFT JOIN pairs p ON p.Club = k.HomeTeam
   WHERE k.FTHome IS NOT NULL OR k.FTAway IS NOT NULL OR k.FTResult IS NOT NULL
 )
-SELECT Country_ AS Country, League, Date, HomeTeam, AwayTeam,
+SELECT nullif(Country_, '') AS Country, nullif(League, '') AS League, Date, HomeTeam, AwayTeam,
   {half_up_sql('HomeElo_ - AwayElo_')} AS EloDiff,
   FTResult, FTHome, FTAway, ID, HomeElo_ AS HomeElo, AwayElo_ AS AwayElo,
   {missing0_sql('Form3Home')} AS Form3Home, {missing0_sql('Form5Home')} AS Form5Home,

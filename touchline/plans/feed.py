@@ -3,14 +3,16 @@ state per fixture and its merge into the stored curated dataset."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import date_text, strict_date
 from touchline.operators.ratings import PEAK
 from touchline.plans._sql import CURATED_MATCHES_VIEW, nan_sql, strict_date_sql
 from touchline.plans.curation import ONE_LEAGUE_COLUMNS, store_curated
-from touchline.sources.curated import PARTITION_COLUMNS, read_curated, write_curated
+from touchline.sources.curated import PARTITION_COLUMNS, curated_schema, read_curated
 from touchline.sources.tables import checkpoint_root, load_table, read_matches, read_ratings, workspace
 
 # ------------------------------------------------------------------ ingestion
@@ -186,6 +188,30 @@ def current_match_results(spark: SparkSession, tables: str) -> DataFrame:
     return current_results(load_table(spark, tables, "match_updates"))
 
 
+RESULTS_KNOWN_AT_SQL = """
+WITH u AS (SELECT DISTINCT * FROM match_updates
+           QUALIFY row_number() OVER (PARTITION BY MatchDate, HomeTeam, AwayTeam, received_at ORDER BY update_id DESC) = 1)
+SELECT MatchDate, HomeTeam, AwayTeam, received_at AS known_from,
+  lead(received_at) OVER (PARTITION BY MatchDate, HomeTeam, AwayTeam ORDER BY received_at) AS known_until,
+  Division, FTHome, FTAway, FTResult, status, update_id FROM u
+"""
+
+
+def result_periods(updates: DataFrame) -> DataFrame:
+    """Every reported result with the period in which it was the current one: from
+    its message's arrival until that of the fixture's next message. Of messages that
+    arrive together the one with the largest id counts."""
+    values = ("Division", "FTHome", "FTAway", "FTResult", "status", "update_id")
+    last = updates.groupBy(*FIXTURE, "received_at").agg(F.max_by(F.struct(*values), "update_id").alias("m"))
+    following = F.lead("received_at").over(Window.partitionBy(*FIXTURE).orderBy("received_at"))
+    return last.select(*FIXTURE, F.col("received_at").alias("known_from"), following.alias("known_until"), "m.*")
+
+
+def results_known_at(spark: SparkSession, tables: str) -> DataFrame:
+    """All results ever reported, each with its period."""
+    return result_periods(load_table(spark, tables, "match_updates"))
+
+
 APPLIED = ("final", "corrected")
 REMOVED = ("void", "abandoned")
 
@@ -225,6 +251,17 @@ def _merged(rows: DataFrame, current: DataFrame) -> DataFrame:
     return out.drop("_u_date", "_u_home", "_u_away", "_u_status", "_u_fthome", "_u_ftaway", "_u_ftresult")
 
 
+def _empty_partition(spark: SparkSession, path: str, keys: dict[str, str | None]) -> None:
+    """Overwrite one partition with no rows. Its folder's name comes from its files,
+    as Spark writes some characters of a key in another form."""
+    rows = spark.read.schema(curated_schema(spark, path)).parquet(path)
+    for key, value in keys.items():
+        rows = rows.where(F.col(key).eqNullSafe(F.lit(value)))
+    folders = {unquote(r[0]).rpartition("/")[0] for r in rows.select("_metadata.file_path").distinct().collect()}
+    for folder in folders:
+        rows.drop(*keys).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def upsert_results(spark: SparkSession, path: str, current: DataFrame) -> list[tuple[str, str]]:
     """Merge current fixture results into the curated dataset at ``path``.
 
@@ -234,10 +271,8 @@ def upsert_results(spark: SparkSession, path: str, current: DataFrame) -> list[t
     the files being replaced. Rerunning with the same feed changes nothing.
     Returns the rewritten (Country, League) partitions.
 
-    A dynamic overwrite only replaces partitions that receive rows, so when
-    the feed removes every row of some partition, the whole dataset is
-    rewritten instead (static overwrite of the merged rows), which is the
-    only way to leave no stale rows behind.
+    A dynamic overwrite only replaces partitions that receive rows. Where the
+    feed removes every row of one, its folder is overwritten by itself.
     """
     stored = read_curated(spark, path)
     merged = _merged(stored, current)
@@ -252,13 +287,7 @@ def upsert_results(spark: SparkSession, path: str, current: DataFrame) -> list[t
     summary = [tuple(r) for r in touched.collect()]
     if not summary:
         return []
-    touched_keys = [(c, lg) for c, lg, _, _ in summary]
-    emptied = any(e for _, _, _, e in summary)
     checkpoint_root(spark)
-    if emptied:
-        everything = merged.where(~F.col("_remove")).select(*stored.columns).checkpoint(eager=True)
-        write_curated(everything, path)
-        return touched_keys
     # The touched-partition keys are few, so they are broadcast to the scan.
     marks = touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
     rewrite = merged.join(
@@ -274,7 +303,10 @@ def upsert_results(spark: SparkSession, path: str, current: DataFrame) -> list[t
         .partitionBy(*keys)
         .parquet(path)
     )
-    return touched_keys
+    for country, league, _, emptied in summary:
+        if emptied:
+            _empty_partition(spark, path, {"Country": country, "League": league})
+    return [(country, league) for country, league, _, _ in summary]
 
 
 UPSERT_MATCH_UPDATES_SQL = f"""

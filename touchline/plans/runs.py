@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import MEMORY_PATTERN, memory_mb
-from touchline.sources.runlog import RUN_LOG_COLUMNS, read_run_log as read_log, write_run_log
+from touchline.sources.runlog import RUN_LOG_COLUMNS, read_run_log as read_log, typed_by_name, write_run_log
 from touchline.sources.tables import load_table, table_path, workspace
 
 FACTORS = ("executor_memory_size", "driver_memory_size", "cores")
@@ -134,22 +134,53 @@ def read_run_log(spark: SparkSession, tables: str) -> DataFrame:
     return read_log(spark, table_path(tables, "run_log"))
 
 
-# ------------------------------------------------------------- summaries
+# --------------------------------------------------------- the lasting log
 
-FILTERED_COLUMNS = (
-    "cores",
-    "executor_memory_size",
-    "driver_memory_size",
-    "model_type",
-    "accuracy",
-    "training_time",
-    "prediction_time",
-    "total_time",
-    "max_depth",
-    "max_bins",
-)
+LASTING_COLUMNS = (("run_id", "bigint"), ("status", "string"), *RUN_LOG_COLUMNS, ("test_size", "double"), ("train_size", "double"))
+
+EXTEND_RUN_LOG_SQL = f"""
+SELECT NULL::BIGINT AS run_id, 'ok' AS status, *, NULL::DOUBLE AS test_size, NULL::DOUBLE AS train_size FROM ({READ_RUN_LOG_SQL})
+UNION ALL
+SELECT run_id, CASE WHEN metrics IS NULL THEN 'failed' ELSE 'ok' END, {', '.join(n for n, _ in RUN_LOG_COLUMNS)}, test_size, train_size
+FROM ({_NORMALIZED_FLAT_SQL}) JOIN (SELECT run_id, metrics FROM training_runs) USING (run_id)
+"""
+
+
+def read_lasting_log(spark: SparkSession, path: str) -> DataFrame:
+    """The whole log at ``path``. Its files may lack columns that runs were not
+    logged with at the time, such as ``cores``: these are null."""
+    return typed_by_name(spark.read.option("mergeSchema", True).parquet(path), LASTING_COLUMNS)
+
+
+def add_earlier_log(log: DataFrame, path: str) -> None:
+    """Add the rows of a flat run log from before runs had ids, in its own columns.
+    As nothing tells such rows apart, adding them twice logs them twice."""
+    known = [(n, t) for n, t in LASTING_COLUMNS if n in log.columns]
+    typed_by_name(log, known).withColumn("status", F.lit("ok")).write.mode("append").parquet(path)
+
+
+def add_runs(runs: DataFrame, path: str) -> None:
+    """Add recorded runs whose ``run_id`` the log at ``path`` lacks, failed ones
+    included. Files already there are never changed, so adding a series again, or
+    after a run that broke off, completes the log and repeats nothing."""
+    spark = runs.sparkSession
+    status = runs.select("run_id", F.when(F.col("metrics").isNull(), "failed").otherwise("ok").alias("status"))
+    rows = normalize_runs(runs).dropDuplicates(["run_id"]).join(status.dropDuplicates(["run_id"]), "run_id")
+    new = rows.join(read_lasting_log(spark, path).select("run_id"), "run_id", "left_anti")
+    new.select(*[n for n, _ in LASTING_COLUMNS]).write.mode("append").parquet(path)
+
+
+def extend_run_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The run log of earlier series with the newly recorded runs added to it."""
+    path = workspace(spark, "lasting-log")
+    add_earlier_log(load_table(spark, tables, "run_log"), path)
+    add_runs(load_table(spark, tables, "training_runs"), path)
+    return read_lasting_log(spark, path)
+
+
+# ------------------------------------------------------------- summaries
 
-FILTER_RUNS_BY_MODEL_SQL = f"SELECT {', '.join(FILTERED_COLUMNS)} FROM run_log WHERE model_type = 'gbt'"
+FILTER_RUNS_BY_MODEL_SQL = "SELECT * FROM run_log WHERE model_type = 'gbt'"
 
 
 def runs_of_model(log: DataFrame, model_type: str) -> DataFrame:
@@ -159,7 +190,7 @@ def runs_of_model(log: DataFrame, model_type: str) -> DataFrame:
 
 def filter_runs_by_model(spark: SparkSession, tables: str, model_type: str = "gbt") -> DataFrame:
     """Run-log rows of one model family, unchanged."""
-    return runs_of_model(load_table(spark, tables, "run_log"), model_type).select(*FILTERED_COLUMNS)
+    return runs_of_model(load_table(spark, tables, "run_log"), model_type)
 
 
 def by_factor(log: DataFrame, measures: dict[str, Column], factors=FACTORS) -> DataFrame:
@@ -167,10 +198,11 @@ def by_factor(log: DataFrame, measures: dict[str, Column], factors=FACTORS) -> D
 
     Each row is unfolded into one (factor, level) row per factor, so a single
     scan and a single grouping serve every factor; rows with a null family or
-    a null level are left out of that factor only.
+    a null level are left out of that factor only. A factor that the log has no
+    column for is left out, as logs once had no ``cores``.
     """
     levels = F.array(
-        *[F.struct(F.lit(f).alias("factor"), F.col(f).cast("int").alias("level")) for f in factors]
+        *[F.struct(F.lit(f).alias("factor"), F.col(f).cast("int").alias("level")) for f in factors if f in log.columns]
     )
     unfolded = log.select(F.inline(levels), *[F.col(c) for c in log.columns])
     return (

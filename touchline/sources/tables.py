@@ -132,12 +132,14 @@ def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) ->
     """CSV files with a header row, every column as text. No inference pass
     (inference would type ``20:00:00`` as a timestamp on today's date), and
     columns are later bound by header name, never by position. Blanks around
-    values are kept: names differ by them. With ``line_breaks``, quoted text may
+    values are kept: names differ by them. An empty field is null, a quoted empty
+    one is empty text. With ``line_breaks``, quoted text may
     hold line breaks, and a file is then read by one task."""
     return (
         spark.read.option("header", True)
         .option("multiLine", line_breaks)
         .option("inferSchema", False)
+        .option("nullValue", "\0")  # no text is read as null
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -145,11 +147,12 @@ def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) ->
 
 
 def csv_writer(df: DataFrame):
-    """A CSV writer with a header row, nulls as empty fields, and blanks
-    around text kept (Spark trims them on write by default)."""
+    """A CSV writer with a header row, nulls as empty fields, empty text as quoted
+    ones, and blanks around text kept (Spark trims them on write by default)."""
     return (
         df.write.option("header", True)
         .option("nullValue", "")
+        .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -194,3 +197,14 @@ def workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for outputs of this run, under the shared
     checkpoint folder (see ``checkpoint_root``), so every executor reaches it."""
     return f"{checkpoint_root(spark).rstrip('/')}/touchline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back.
+
+    It is computed once however often it is used, survives lost executors,
+    and Spark knows its size: a small table is broadcast in joins, a large
+    one is not."""
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
