@@ -15,8 +15,7 @@ from touchline.llm.golay_simhash import near_duplicate_groups
 from touchline.llm.line_templates import drop_recurring_lines
 from touchline.llm.mixing import mix_sources
 from touchline.llm.quality_gam import GOOD_FROM, fit_quality_model, score_quality
-from touchline.llm.texts import stored
-from touchline.sources.tables import load_table
+from touchline.sources.tables import load_table, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

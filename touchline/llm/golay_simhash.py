@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.texts import join_on, stored, whole_groups
-from touchline.sources.tables import load_table
+from touchline.llm.texts import join_on, whole_groups
+from touchline.sources.tables import load_table, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3

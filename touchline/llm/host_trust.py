@@ -13,8 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import stored
-from touchline.sources.tables import load_table
+from touchline.sources.tables import load_table, stored
 
 # (verdict, host and path): a rule fits its host, all subdomains, and every path
 # that starts with its own. The longest fitting rule wins.

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import join_counted, stored
-from touchline.sources.tables import load_table
+from touchline.llm.texts import join_counted
+from touchline.sources.tables import load_table, stored
 
 LEADING_FIELDS = 3
 # Shorter lines have no variable fields.

@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import join_on, stored, word_count
-from touchline.sources.tables import load_table
+from touchline.llm.texts import join_on, word_count
+from touchline.sources.tables import load_table, stored
 
 WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5

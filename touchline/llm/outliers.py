@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import WORD, join_on, stored, words
-from touchline.sources.tables import load_table
+from touchline.llm.texts import WORD, join_on, words
+from touchline.sources.tables import load_table, stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

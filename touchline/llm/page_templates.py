@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from touchline.llm.host_trust import split_url
-from touchline.llm.texts import stored
-from touchline.sources.tables import load_table
+from touchline.sources.tables import load_table, stored
 
 # On hosts with fewer pages, equal vectors say little.
 MIN_PAGES = 10

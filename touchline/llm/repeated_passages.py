@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import stored, text_chunks, whole_groups
-from touchline.sources.tables import load_table
+from touchline.llm.texts import text_chunks, whole_groups
+from touchline.sources.tables import load_table, stored
 
 PASSAGE_BYTES = 50
 # Length of the substrings whose least hash cuts the runs.

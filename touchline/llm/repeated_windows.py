@@ -22,8 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import join_counted, stored, text_chunks, whole_groups
-from touchline.sources.tables import load_table
+from touchline.llm.texts import join_counted, text_chunks, whole_groups
+from touchline.sources.tables import load_table, stored
 
 WINDOW_WORDS = 50
 # Words of the hashed groups that end the prefixes; also the words by which a

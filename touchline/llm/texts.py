@@ -9,8 +9,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.sources.tables import workspace
-
 # A word is a run of anything but the six ASCII white-space characters.
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,17 +24,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANK + "+"), "")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet to the shared folder and read back.
-
-    It is computed once however often it is used, survives lost executors,
-    and Spark knows its size: a small table is broadcast in joins, a large
-    one is not."""
-    path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_on(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "inner") -> DataFrame:
     """Join on equal ``keys`` where null equals null; the keys appear once."""
     renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})

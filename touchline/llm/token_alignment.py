@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import join_counted, stored, text_chunks
-from touchline.sources.tables import load_table
+from touchline.llm.texts import join_counted, text_chunks
+from touchline.sources.tables import load_table, stored
 
 BYTE_MODEL = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
