@@ -156,7 +156,7 @@ def _plain_alignment(texts, models):
     return found
 
 
-ODD_TEXTS = [None, "", " ", "a", "Hello  world\n\nagain, Hello world", "<|endoftext|> <s> naïve café", "▁x", "é" * 40, "\x00 日本語 text"]
+ODD_TEXTS = [None, "", " ", "a", "Hello  world\n\nagain, Hello world", "<|endoftext|> <s> naïve café", "▁x", "é" * 40, "\x00 日本語 text", "ab" * 1500 + " " * 2500 + "x"]
 
 
 def test_alignment_equals_a_plain_one(spark, models):

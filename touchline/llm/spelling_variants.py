@@ -23,9 +23,9 @@ MIN_LETTERS = 6
 MIN_COUNT = 5
 MIN_RATIO = 5
 
-# Words that a cell should hold, those whose letters lay out the cells, and words
-# that are compared one by one at the bottom of a cell's own tree. None of these
-# changes the result.
+# Words that a cell should hold, about how many lay out the cells by their letters,
+# and words that are compared one by one at the bottom of a cell's own tree. None of
+# these changes the result.
 CELL_WORDS = 20_000
 LAYOUT_WORDS = 50_000
 LEAF_WORDS = 48
@@ -164,8 +164,10 @@ def _search_cell(rows: pd.DataFrame) -> pd.DataFrame:
 def near_words(counted: DataFrame) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for all pairs of different words of
     ``counted`` (``word``, ``n``) that are one edit apart, each in both directions."""
-    layout = [r[0] for r in counted.select("word").orderBy(F.xxhash64("word")).limit(LAYOUT_WORDS).collect()]
-    cells = max(1.0, counted.count() / CELL_WORDS)
+    n = counted.count()
+    chosen = F.pmod(F.xxhash64("word"), F.lit(n // LAYOUT_WORDS + 1)) == 0
+    layout = [r[0] for r in counted.where(chosen).select("word").collect()]
+    cells = max(1.0, n / CELL_WORDS)
     tree = LetterTree(letter_counts(layout), len(layout) / cells)
     tree.leaves = []  # only the cells' limits are needed
     dealt = counted.select("word", "n").mapInPandas(_deal(tree), "word string, n long, length long, cell long, guest boolean")

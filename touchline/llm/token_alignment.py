@@ -8,10 +8,11 @@ remembered. Spark then counts in how many documents each pair of ids is linked."
 
 from __future__ import annotations
 
-import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,10 +25,16 @@ from touchline.sources.tables import load_table, stored
 BYTE_MODEL = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
-# Characters of text encoded at once, and bytes of token ids that a Python worker
-# remembers alignments for before it starts over.
-CHUNK = 2_000_000
-MEMORY = 50_000_000
+# How byte-level vocabularies split texts before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_STRETCH = re.compile(r"\S{2000}|\s{2000}")
+
+# Characters of text encoded at once, and windows that a Python worker remembers
+# before it starts over.
+CHUNK = 300_000
+MEMORY = 150_000
+# Added to the second kind's ids in a window, to tell them from the first kind's.
+SECOND = 1 << 24
 
 
 def byte_letters() -> dict[str, int]:
@@ -39,21 +46,42 @@ def byte_letters() -> dict[str, int]:
 
 
 class ByteTokens:
-    """A byte-level vocabulary of the tokenizers library."""
+    """A byte-level vocabulary in the tokenizers library's format.
+
+    Its merges come in the order of the ids they make, so tiktoken gives the same
+    tokens in a fraction of the time. Texts with a very long stretch of letters or
+    blanks go to the tokenizers library, whose time does not grow with its square."""
 
     def __init__(self, path: str) -> None:
+        from tiktoken import Encoding
+
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        vocabulary, letters = stored["model"]["vocab"], byte_letters()
+        merges = [m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"]]
+        split = stored["pre_tokenizer"] or {}
+        in_order = all(vocabulary["".join(m)] == i for i, m in enumerate(merges, len(letters)))
+        if not in_order or stored["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
+            raise ValueError(f"{path}: not a plain byte-level vocabulary in merge order")
+        self.path = path
+        self.bytes = [bytes(letters[c] for c in token) for token in sorted(vocabulary, key=vocabulary.get)]
+        ranks = {token: i for i, token in enumerate(self.bytes)}
+        self.model = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def steady(self):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
-        letters, special = byte_letters(), self.model.get_added_tokens_decoder()
-        self.bytes = [b""] * self.model.get_vocab_size()
-        for token, i in self.model.get_vocab().items():
-            self.bytes[i] = token.encode() if i in special else bytes(letters[c] for c in token)
+        model = Tokenizer.from_file(self.path)
+        model.encode_special_tokens = True
+        return model
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [
+            self.steady.encode(f" {t}", add_special_tokens=False).ids if _LONG_STRETCH.search(t) else self.model.encode_ordinary(f" {t}")
+            for t in texts
+        ]
 
 
 class PieceTokens:
@@ -73,70 +101,85 @@ class PieceTokens:
         return self.model.encode(texts, num_threads=1)
 
 
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[str], list[tuple[int, int]]]:
-    """Groups of tokens between common ends, as text, and the linked id pairs, of
-    two token sequences for the same bytes."""
-    groups, links = [], []
-    i = j = first_a = first_b = a_end = b_end = 0
-    while i < len(a):
-        links.append((a[i], b[j]))
-        ends = a_end + a_sizes[i], b_end + b_sizes[j]
-        if ends[0] <= ends[1]:
-            a_end, i = ends[0], i + 1
-        if ends[1] <= ends[0]:
-            b_end, j = ends[1], j + 1
-        if ends[0] == ends[1]:
-            groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-            first_a, first_b = i, j
-    return groups, links
-
-
 class Aligner:
-    """Alignments of whole texts, put together from remembered windows."""
+    """Alignments of whole texts, put together from remembered windows.
+
+    A window is known by the bytes of its token ids. What new windows a chunk of
+    texts has is aligned at once: every end of a token of either kind closes one
+    stretch that exactly one token of each kind covers, which is a link."""
 
     def __init__(self, byte_model: str, piece_model: str) -> None:
-        self.a, self.b = ByteTokens(byte_model), PieceTokens(piece_model)
-        self.sizes = [np.array([len(t) for t in v.bytes], dtype=np.int64) for v in (self.a, self.b)]
-        self.spaced = [np.array([t[:1] == b" " for t in v.bytes]) for v in (self.a, self.b)]
-        self.known: dict[tuple[bytes, bytes], tuple[str, int, np.ndarray]] = {}
-        self.held = 0
-
-    def _window(self, key: tuple[bytes, bytes]) -> tuple[str, int, np.ndarray]:
-        a, b = (np.frombuffer(k, dtype=np.int32) for k in key)
-        groups, links = align(a.tolist(), b.tolist(), self.sizes[0][a].tolist(), self.sizes[1][b].tolist())
-        pairs = np.array(links, dtype=np.int64)
-        found = ";".join(groups), len(groups), pairs[:, 0] << 32 | pairs[:, 1]
-        self.held += len(key[0]) + len(key[1])
-        if self.held > MEMORY:
-            self.known.clear()
-            self.held = 0
-        self.known[key] = found
-        return found
-
-    def _cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-        """Token numbers in both sequences at which the text can be cut."""
+        self.kinds = ByteTokens(byte_model), PieceTokens(piece_model)
+        self.sizes = [np.array([len(t) for t in v.bytes], dtype=np.int64) for v in self.kinds]
+        self.spaced = [np.array([t[:1] == b" " for t in v.bytes]) for v in self.kinds]
+        # Each id as text, followed by a comma or by what closes its half of a group.
+        self.names = [f"{i}{mark}" for v, end in zip(self.kinds, "|;") for mark in f",{end}" for i in range(len(v.bytes))]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.texts: list[str] = []
+        self.groups, self.links, self.pairs = np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, windows: list[bytes]) -> None:
+        """Align windows and remember them: groups as text and their number, and the
+        linked pairs, from ``links[i]`` to ``links[i + 1]``."""
+        ids = np.frombuffer(b"".join(windows), dtype=np.int32)
+        window = np.repeat(np.arange(len(windows)), [len(w) // 4 for w in windows])
+        second = ids >= SECOND
+        counts = [np.bincount(window[~second]), np.bincount(window[second])]
+        ids = ids[~second], ids[second] - SECOND
+        # Both kinds have the same bytes in every window, so their ends compare.
+        a, b = (np.cumsum(size[i]) for size, i in zip(self.sizes, ids))
+        close = a[np.cumsum(counts[0]) - 1]
+        common, ends = np.intersect1d(a, b, assume_unique=True), np.union1d(a, b)
+        pairs = ids[0][np.searchsorted(a, ends)].astype(np.int64) << 32 | ids[1][np.searchsorted(b, ends)]
+        group, other = np.searchsorted(common, a), np.searchsorted(common, b)
+        names = np.zeros(len(a) + len(b), dtype=np.int64)
+        half = len(self.sizes[0])
+        names[np.arange(len(a)) + np.searchsorted(other, group)] = ids[0] + half * (common[group] == a)
+        names[np.arange(len(b)) + np.searchsorted(group, other, side="right")] = (
+            2 * half + ids[1] + len(self.sizes[1]) * (common[other] == b)
+        )
+        names, to = [self.names[i] for i in names.tolist()], np.cumsum(counts[0] + counts[1]).tolist()
+        self.known.update(zip(windows, range(len(self.texts), len(self.texts) + len(windows))))
+        self.texts += ["".join(names[i:j]) for i, j in zip([0, *to], to)]
+        self.groups = np.r_[self.groups, np.diff(np.searchsorted(common, close, side="right"), prepend=0)]
+        self.links = np.r_[self.links, len(self.pairs) + np.searchsorted(ends, close, side="right")]
+        self.pairs = np.r_[self.pairs, pairs]
+
+    def _windows(self, a: np.ndarray, b: np.ndarray) -> list[bytes]:
+        """The tokens of a text between the places where it can be cut: for each
+        window the ids of both kinds, one after the other."""
         ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         _, i, j = np.intersect1d(*ends, assume_unique=True, return_indices=True)
         i, j = i[:-1] + 1, j[:-1] + 1
-        both = self.spaced[0][a[i]] & self.spaced[1][b[j]]
-        return [0, *i[both].tolist(), len(a)], [0, *j[both].tolist(), len(b)]
+        cut = self.spaced[0][a[i]] & self.spaced[1][b[j]]
+        i, j = [0, *(4 * i[cut]).tolist(), 4 * len(a)], [0, *(4 * j[cut]).tolist(), 4 * len(b)]
+        a, b = a.tobytes(), (b + np.int32(SECOND)).tobytes()
+        return [a[i0:i1] + b[j0:j1] for i0, i1, j0, j1 in zip(i, i[1:], j, j[1:])]
 
     def align_texts(self, texts: list[str]) -> Iterator[tuple]:
         """Per text: tokens of both kinds, groups, the groups as text, and the
         distinct linked pairs with their numbers of links."""
-        none = np.zeros(0, np.int64)
-        for text, a, b in zip(texts, self.a.encode(texts), self.b.encode(texts)):
+        found = []
+        for text, *ids in zip(texts, *(v.encode(texts) for v in self.kinds)):
             raw = b" " + text.encode()
-            if not text or any(b"".join(map(v.bytes.__getitem__, ids)) != raw for v, ids in ((self.a, a), (self.b, b))):
-                yield 0, 0, 0, None, none, none
-                continue
-            a, b = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
-            at, to = self._cuts(a, b)
-            x, y, known = a.tobytes(), b.tobytes(), self.known
-            keys = [(x[4 * i : 4 * k], y[4 * j : 4 * m]) for i, k, j, m in zip(at, at[1:], to, to[1:])]
-            windows = [known.get(k) or self._window(k) for k in keys]
-            pairs, links = np.unique(np.concatenate([w[2] for w in windows]), return_counts=True)
-            yield len(a), len(b), sum(w[1] for w in windows), ";".join([w[0] for w in windows]), pairs, links
+            whole = text and all(b"".join([v.bytes[i] for i in x]) == raw for v, x in zip(self.kinds, ids))
+            a, b = (np.array(x if whole else [], dtype=np.int32) for x in ids)
+            found.append((len(a), len(b), self._windows(a, b) if whole else []))
+        new = list({w for _, _, windows in found for w in windows if w not in self.known})
+        if len(self.known) + len(new) > MEMORY:
+            self._forget()
+            new = list({w for _, _, windows in found for w in windows})
+        if new:
+            self._learn(new)
+        for n_a, n_b, windows in found:
+            at = np.array([self.known[w] for w in windows], dtype=np.int64)
+            first, n = self.links[at], self.links[at + 1] - self.links[at]
+            links = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+            groups = "".join([self.texts[i] for i in at.tolist()])[:-1] if windows else None
+            yield n_a, n_b, int(self.groups[at].sum()), groups, *np.unique(self.pairs[links], return_counts=True)
 
 
 @lru_cache(maxsize=1)
