@@ -32,7 +32,7 @@ _LONG_STRETCH = re.compile(r"\S{2000}|\s{2000}")
 # Characters of text encoded at once, and windows that a Python worker remembers
 # before it starts over.
 CHUNK = 300_000
-MEMORY = 150_000
+MEMORY = 250_000
 # Added to the second kind's ids in a window, to tell them from the first kind's.
 SECOND = 1 << 24
 
@@ -83,6 +83,9 @@ class ByteTokens:
             for t in texts
         ]
 
+    def decode(self, ids: list[int]) -> bytes:
+        return self.model.decode_bytes(ids)
+
 
 class PieceTokens:
     """A sentencepiece vocabulary with byte fallback; it adds the first space."""
@@ -100,6 +103,9 @@ class PieceTokens:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
 
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join([self.bytes[i] for i in ids])
+
 
 class Aligner:
     """Alignments of whole texts, put together from remembered windows.
@@ -165,7 +171,7 @@ class Aligner:
         found = []
         for text, *ids in zip(texts, *(v.encode(texts) for v in self.kinds)):
             raw = b" " + text.encode()
-            whole = text and all(b"".join([v.bytes[i] for i in x]) == raw for v, x in zip(self.kinds, ids))
+            whole = text and all(v.decode(x) == raw for v, x in zip(self.kinds, ids))
             a, b = (np.array(x if whole else [], dtype=np.int32) for x in ids)
             found.append((len(a), len(b), self._windows(a, b) if whole else []))
         new = list({w for _, _, windows in found for w in windows if w not in self.known})
