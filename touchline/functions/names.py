@@ -18,8 +18,8 @@ def _composed_lower(names: pd.Series) -> pd.Series:
     return names.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).lower())
 
 
-def canonical_name(name: Column) -> Column:
-    """Unicode-composed (NFC), lower-case name with blank runs collapsed and
-    outer blanks removed."""
-    collapsed = F.trim(F.regexp_replace(name, r"\s+", " "))
+def canonical_name(name: Column, blank: str = r"\s") -> Column:
+    """Unicode-composed (NFC), lower-case name with runs of ``blank`` (a pattern)
+    collapsed and outer blanks removed."""
+    collapsed = F.trim(F.regexp_replace(name, f"(?:{blank})+", " "))
     return _composed_lower(collapsed)

@@ -1,6 +1,7 @@
-"""Club ratings from match results alone.
+"""Club ratings from match results alone: one number per club and month, or attack and
+defence per season.
 
-A rating after a month depends on all earlier months, so months are rated in order.
+A monthly rating after a month depends on all earlier months, so months are rated in order.
 Clubs only influence each other through the leagues they play in: leagues without a
 common club, even over a chain of others, are rated side by side, each group of
 leagues in one task. A group with more fixtures than a task should hold is rated by
@@ -128,3 +129,53 @@ def rate_clubs(
         for month in _rate_by_joins(games.where(~F.col("Division").isin(*small)), start, factor):
             rated = rated.unionByName(month)
     return rated
+
+
+# ------------------------------------------------------- attack and defence
+
+# Largest relative error of a strength.
+TOLERANCE = 1e-4
+
+
+def _solve_strengths(clubs: pd.DataFrame) -> pd.DataFrame:
+    """Attack and defence of one league's clubs in one season.
+
+    Each is what the other side's values leave over, in turn. A step shrinks every
+    relative error at least by the factor ``rate``, as the added 1 is never scaled; this
+    bounds the error that is left."""
+    place = {club: i for i, club in enumerate(clubs["club"])}
+    games = clubs["opponents"].map(len).to_numpy()
+    owner = np.repeat(np.arange(len(clubs)), games)
+    met = np.fromiter((place[o] for opponents in clubs["opponents"] for o in opponents), np.int64, games.sum())
+
+    def against(values: np.ndarray) -> np.ndarray:
+        return 1 + np.bincount(owner, values[met], len(clubs))
+
+    scored, conceded = (1.0 + clubs[c].to_numpy() for c in ("goals_for", "goals_against"))
+    attack, change, rate = np.ones(len(clubs)), np.inf, 1.0
+    while change * rate > TOLERANCE * (1 - rate):
+        defence = conceded / against(attack)
+        before, attack = attack, scored / against(defence)
+        change = np.abs(np.log(attack / before)).max()
+        rate = (1 - 1 / against(attack).max()) * (1 - 1 / against(defence).max())
+    return clubs.drop(columns="opponents").assign(attack=attack, defence=conceded / against(attack))
+
+
+def attack_and_defence(appearances: DataFrame) -> DataFrame:
+    """Strengths of every club in each ``season`` and ``Division``: ``attack`` times the
+    opponent's ``defence`` is the number of goals to expect in a fixture.
+
+    ``appearances`` has one row per fixture and side: ``season``, ``Division``, ``club``,
+    ``opponent``, ``goals_for`` and ``goals_against``, none of them null. All clubs
+    together score what the strengths expect of them, with one more goal for and
+    against a club of strength 1, so a club without goals has strengths too. A task
+    holds the fixture list of one league's season, which more seasons or leagues
+    do not lengthen."""
+    clubs = appearances.groupBy("season", "Division", "club").agg(
+        F.count("*").alias("played"),
+        F.sum("goals_for").alias("goals_for"),
+        F.sum("goals_against").alias("goals_against"),
+        F.collect_list("opponent").alias("opponents"),
+    )
+    schema = "season int, Division string, club string, played long, goals_for long, goals_against long, attack double, defence double"
+    return clubs.groupBy("season", "Division").applyInPandas(_solve_strengths, schema)

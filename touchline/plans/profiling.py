@@ -30,6 +30,7 @@ from touchline.operators.ratings import (
     join_club_country as attach_country,
     standard_ratings,
 )
+from touchline.operators.similar_names import similar_names
 from touchline.plans._sql import (
     KEYED_MATCHES_SQL,
     RATINGS_SQL,
@@ -619,6 +620,19 @@ def team_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     return keyed_teams.join(keyed_clubs, "canonical").select("team", "canonical", "rating_club", "rows")
 
 
+def match_similar_clubs(spark: SparkSession, tables: str) -> DataFrame:
+    """For each unrated team name, the rated clubs whose names are at most two slips
+    away, case, accent composition and blanks aside, and the team's record count: what
+    to look at when names in the records need repair."""
+    teams = unrated_teams(spark, tables)
+    clubs = read_ratings(spark, tables).where("club is not null").select(F.col("club").alias("name")).distinct()
+    form = canonical_name(F.col("name"), blank=" ").alias("form")
+    found = similar_names(teams.select(F.col("team").alias("name")).select("name", form), clubs.select("name", form))
+    return found.withColumnsRenamed({"left_name": "team", "right_name": "club"}).join(teams, "team").select(
+        "team", "club", "distance", (F.col("home_rows") + F.col("away_rows")).alias("rows")
+    )
+
+
 DUPLICATE_MATCH_KEYS_SQL = """
 SELECT MatchDate, HomeTeam, AwayTeam, sum(n) AS rows, count(*) AS distinct_rows
 FROM (SELECT MatchDate, HomeTeam, AwayTeam, n FROM (SELECT *, count(*) AS n FROM matches GROUP BY ALL)) g

@@ -245,6 +245,52 @@ def summarize_run_log(spark: SparkSession, tables: str) -> DataFrame:
     return by_factor(log, {"mean_total_time": F.avg("total_time"), "mean_accuracy": F.avg("accuracy")})
 
 
+_EXPLAIN_PARTS = "\nUNION ALL\n".join(
+    f"SELECT model_type, '{f}' AS factor, CAST({f} AS INTEGER) AS level, total_time AS t FROM run_log WHERE model_type IS NOT NULL AND {f} IS NOT NULL"
+    for f in FACTORS
+)
+EXPLAIN_RUN_TIMES_SQL = f"""
+WITH r AS ({_EXPLAIN_PARTS}),
+m AS (SELECT *, avg(t) OVER (PARTITION BY model_type, factor, level) AS own, avg(t) OVER (PARTITION BY model_type, factor) AS mean FROM r)
+SELECT model_type, factor, count(*) AS runs, count(DISTINCT level) AS levels, arg_min(level, (own, level)) AS best_level,
+  CASE WHEN min(t) < max(t) THEN sum((own - mean) ** 2) / sum((t - mean) ** 2) END AS explained,
+  CASE WHEN count(*) > 1 THEN (count(DISTINCT level) - 1) / (count(*) - 1) END AS by_chance
+FROM m GROUP BY ALL
+"""
+
+
+def explained_times(log: DataFrame) -> DataFrame:
+    """Per model family and resource factor, the share of the variation in total run
+    time that the factor's levels explain, beside the share to expect ``by_chance``
+    from a factor without effect, and the level with the lowest mean time.
+
+    The variation splits into that between levels and that within them, so one row
+    per level is enough for both."""
+    time = F.col("total_time")
+    levels = by_factor(
+        log, {"mean": F.avg(time), "within": F.var_pop(time) * F.count(time), "least": F.min(time), "most": F.max(time)}
+    )
+    whole = Window.partitionBy("model_type", "factor")
+    overall = F.sum(F.col("runs") * F.col("mean")).over(whole) / F.sum("runs").over(whole)
+    between, within = F.sum("between"), F.sum("within")
+    return (
+        levels.withColumn("between", F.col("runs") * F.pow(F.col("mean") - overall, F.lit(2)))
+        .groupBy("model_type", "factor")
+        .agg(
+            F.sum("runs").alias("runs"),
+            F.count("*").alias("levels"),
+            F.min_by("level", F.struct("mean", "level")).alias("best_level"),
+            F.when(F.min("least") < F.max("most"), between / (between + within)).alias("explained"),
+        )
+        .withColumn("by_chance", F.when(F.col("runs") > 1, (F.col("levels") - 1) / (F.col("runs") - 1)))
+    )
+
+
+def explain_run_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether memory and cores affect run times, or the differences are chance."""
+    return explained_times(load_table(spark, tables, "run_log"))
+
+
 def exact_median(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values for an even count.
