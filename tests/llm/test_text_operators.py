@@ -4,6 +4,7 @@ tests, and on tables with nulls, blanks, repeated rows and no rows at all."""
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -271,6 +272,17 @@ def test_leaks_need_question_and_answer(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 9), (4, 9)]
 
 
+def test_leak_scores_do_not_depend_on_the_number_of_indexes(spark):
+    pick = random.Random(4)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.5)) % 400}" for _ in range(pick.randrange(12, 40))) for _ in range(60)]
+    items = spark.createDataFrame([*enumerate(texts), (60, texts[0]), (61, None), (62, "...")], "item_id long, text string")
+    docs = [(i, f"{texts[i]} and {' '.join(texts[i + 1].split()[:-1])} {texts[-i]}") for i in range(0, 50, 3)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    one, many = ({tuple(r) for r in leaked_items(docs, items, index_items=n).collect()} for n in (1000, 20))
+    assert {r[:2] for r in one} >= {(i, i) for i in range(0, 50, 3)} | {(0, 60)}
+    assert {(*r[:2], *(round(x, 9) for x in r[2:])) for r in one} == {(*r[:2], *(round(x, 9) for x in r[2:])) for r in many}
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(2)
     x = rng.random((4000, len(FEATURES)))

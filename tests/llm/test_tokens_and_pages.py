@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from touchline.llm.host_trust import judge_urls
+from touchline.llm.host_trust import judge_urls, spread_ranks
 from touchline.llm.page_templates import article_text, extract_articles
 
 TEXTS = [None, "", " ", "a", " a", "a ", "a  b", "\n", " \n a  b", "▁x ▁", "a \r\n b", "é€\x00 x", "<s> </s>", "Hello  world\n\nfoo   "]
@@ -19,7 +19,7 @@ PAGE = """<html><body class="has-sidebar"><header><h1>Site</h1></header><div id=
 
 def test_counts_equal_the_tokenizer(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
-    from touchline.llm.token_prefixes import MODEL, PrefixCounter, count_tokens, longest_prefix, prefix_counts
+    from touchline.llm.token_prefixes import MODEL, PrefixCounter, count_tokens, longest_prefix, prefix_counts, word_prefix_counts
 
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), MODEL)
     if not os.path.exists(path):
@@ -32,8 +32,20 @@ def test_counts_equal_the_tokenizer(spark):
     for row in count_tokens(docs, path, limit=3).collect():
         text = TEXTS[row["doc_id"]] or ""
         n = len(model.encode(text))
-        assert tuple(row)[1:] == (len(text.encode()), n, n > 3)
+        assert tuple(row)[1:4] == (len(text.encode()), n, n > 3)
     assert count_tokens(docs.where("doc_id < 0"), path).collect() == []
+
+    # Words repeat, texts repeat, one text is very long, and columns clash.
+    long = "Some words, déjà vu  and more▁of them\n" * 20_000
+    rows = [(1, long, 7), (1, long, 8), (2, "one two three four", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, counts long")
+    by_word = {r["doc_id"]: r["counts"] for r in word_prefix_counts(docs, path).collect()}
+    assert by_word[2] == [len(model.encode(t)) for t in ("one", "one two", "one two three", "one two three four")]
+    found = [tuple(r) for r in count_tokens(docs, path, limit=by_word[2][2]).collect()]
+    n, limit = len(model.encode(long)), by_word[2][2]
+    kept = sum(c <= limit for c in by_word[1])
+    assert sorted(found) == [(1, len(long.encode()), n, True, kept)] * 2 + [(2, 18, by_word[2][3], True, 3)]
+
     counts = PrefixCounter(path).at_every_prefix("Hello world again")
     assert counts[longest_prefix(counts, 2)] <= 2 < counts[longest_prefix(counts, 2) + 1]
 
@@ -72,3 +84,22 @@ def test_rules_and_trust(spark):
     found = {r["page_id"]: tuple(r)[1:5] for r in judge_urls(pages).collect()}
     assert [found[i] for i in range(len(urls))] == [u[2:] for u in urls]
     assert judge_urls(pages.where("page_id < 0")).collect() == []
+
+
+def test_distrust_reaches_the_far_end_of_a_chain(spark):
+    rows = [(i, f"http://h{i}.example/", f'<a href="http://h{i + 1}.example/">x</a>') for i in range(12)] + [(12, "http://h12.example/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r for r in judge_urls(pages, [("block", "h12.example/")]).collect()}
+    assert {r["verdict"] for r in found.values()} == {"block"}
+    assert found[0]["distrust"] == pytest.approx(0.15 * 0.85**12)
+
+
+def test_ranks_equal_a_plain_loop(spark):
+    links = {"a": "bc", "b": "ca", "c": "a", "d": "c"}
+    rows = [("trust", s, d, 1 / len(out)) for s, out in links.items() for d in out]
+    seeds = spark.createDataFrame([("trust", "a", 0.5), ("trust", "d", 0.5)], "kind string, host string, weight double")
+    want = dict.fromkeys(links, 0.0)
+    for _ in range(200):
+        want = {h: 0.075 * (h in "ad") + 0.85 * sum(want[s] * share for _, s, d, share in rows if d == h) for h in links}
+    found = spread_ranks(spark.createDataFrame(rows, "kind string, src string, dst string, share double"), seeds)
+    assert {r["host"]: r["rank"] for r in found.collect()} == pytest.approx(want, abs=1e-5)

@@ -11,15 +11,17 @@ the question and the answer part of the item."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.llm.texts import text_chunks
-from touchline.sources.tables import load_table
+from touchline.sources.tables import load_table, stored
 
 MIN_SCORE = 0.7
 SHINGLE_WORDS = 5
@@ -72,10 +74,22 @@ def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found, at, np.bincount(at, weights, len(found))
 
 
+@dataclass
+class ItemStatistics:
+    """What word weights and passages depend on, over all items of a benchmark, so that
+    they are the same in each of its indexes."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    # In how many items each word occurs, for the words of one index at least.
+    frequencies: dict[bytes, int]
+
+
 class ItemIndex:
     """Inverted index of benchmark items with block maxima."""
 
-    def __init__(self, items: list[str | None], min_score: float = MIN_SCORE) -> None:
+    def __init__(self, items: list[str | None], whole: ItemStatistics, min_score: float = MIN_SCORE) -> None:
         self.min_score = min_score
         self.items = [_words(t) for t in items]
         self.terms = {t: i + 1 for i, t in enumerate(sorted({t for x in self.items for t in x}))}
@@ -84,9 +98,9 @@ class ItemIndex:
             (self.terms[t], i // BLOCK_ITEMS, i, x.count(t)) for i, x in enumerate(self.items) for t in dict.fromkeys(x)
         ]
         term, block, item, tf = (np.array(c, dtype=np.int64) for c in zip(*sorted(postings))) if postings else [np.zeros(0, np.int64)] * 4
-        df = np.bincount(term, minlength=len(self.terms) + 1)
-        idf = np.log1p((len(self.items) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
+        df = np.array([0, *map(whole.frequencies.__getitem__, self.terms)])
+        idf = np.log1p((whole.items - df + 0.5) / (df + 0.5))
+        norm = K1 * (1 - B + B * lengths / max(whole.mean_words, 1))
         weight = idf[term] * tf * (K1 + 1) / (tf + norm[item])
         self.item, self.weight = item, weight / np.bincount(item, weight, len(self.items))[item]
         # One entry per term and block: where its postings are, and their maximum.
@@ -109,7 +123,7 @@ class ItemIndex:
         self.telling = {t: i for t, i in self.terms.items() if t not in common}
         # Passages are two neighbouring stretches, each as long as the longest
         # item, so every item that a text holds lies whole in one passage.
-        self.stretch = max(int(lengths.max()), SHINGLE_WORDS)
+        self.stretch = max(whole.most_words, SHINGLE_WORDS)
 
     def search(self, texts: list[list[bytes]]) -> Iterator[tuple[int, int, float, list[bytes]]]:
         """Text number, item number, score and passage of all passages that
@@ -161,19 +175,35 @@ class ItemIndex:
         return _overlap(words[:cut], passage), _overlap(words[cut:], passage)
 
 
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
+def _item_words(texts: pd.Series) -> pd.Series:
+    return texts.map(_words)
+
+
 def leaked_items(
-    docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_score: float = MIN_SCORE,
+    min_overlap: float = MIN_OVERLAP,
+    index_items: int = INDEX_ITEMS,
 ) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id``,
     ``item_id``, the best passage's ``score`` and its ``question_overlap`` and
     ``answer_overlap``, both at least ``min_overlap``.
 
     Null or empty texts and items match nothing. Repeated items are found each;
-    repeated documents give repeated rows. Other columns are ignored."""
+    repeated documents give repeated rows. Other columns are ignored. The result does
+    not depend on ``index_items``, the items that one search of the texts looks for."""
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
+    items = stored(
+        benchmark.where(F.col("text").isNotNull()).select("item_id", "text", _item_words("text").alias("words")).where(F.size("words") > 0),
+        "benchmark-items",
+    )
     id_type = dict(items.dtypes)["item_id"]
-    passes = -(-items.count() // INDEX_ITEMS) or 1
+    n_items, mean_words, most_words = items.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    vocabulary = items.select("item_id", "text", F.explode(F.array_distinct("words")).alias("word"))
+    frequencies = stored(vocabulary.groupBy("word").agg(F.count("*").alias("n")), "word-frequencies")
+    passes = -(-n_items // index_items) or 1
     out_type = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {id_type}, score double, question_overlap double, answer_overlap double"
 
     def found_in(index, names) -> DataFrame:
@@ -193,10 +223,12 @@ def leaked_items(
 
     result = None
     for k in range(passes):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
-        block = [r for r in block if _words(r["text"])]
+        here = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k
+        block = items.where(here).select("item_id", "text").orderBy("item_id", "text").collect()
+        known = frequencies.join(vocabulary.where(here).select("word").distinct(), "word").collect()
+        whole = ItemStatistics(n_items, mean_words or 0.0, most_words or 0, {bytes(r["word"]): r["n"] for r in known})
         found = found_in(
-            spark.sparkContext.broadcast(ItemIndex([r["text"] for r in block], min_score)),
+            spark.sparkContext.broadcast(ItemIndex([r["text"] for r in block], whole, min_score)),
             spark.sparkContext.broadcast([r["item_id"] for r in block]),
         )
         result = found if result is None else result.unionByName(found)

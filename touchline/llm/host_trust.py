@@ -24,7 +24,10 @@ RULES = (
     ("allow", "org/fr/"),
 )
 DAMPING = 0.85
-ROUNDS = 8
+# Ranks are spread until a round would move less than this share of them.
+TOLERANCE = 1e-6
+# Rounds after which the ranks are written.
+STORE_ROUNDS = 4
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -51,19 +54,26 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def spread_ranks(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread_ranks(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of each ``kind`` of rank at once.
 
     ``links``: ``kind``, ``src``, ``dst`` and the ``share`` of its rank that the
-    source passes on. ``seeds``: ``kind``, ``host`` and ``weight``."""
+    source passes on. ``seeds``: ``kind``, ``host`` and ``weight``.
+
+    Each round reaches hosts one link further away and only ever adds rank, so the
+    growth of the total tells how much still moves."""
     base = seeds.select("kind", "host", (F.col("weight") * (1 - damping)).alias("rank"))
-    ranks = base
-    for _ in range(rounds):
-        passed = links.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")
-        )
-        ranks = base.unionByName(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-    return ranks
+    ranks, total = base, 0.0
+    while True:
+        for _ in range(STORE_ROUNDS):
+            passed = links.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")
+            )
+            ranks = base.unionByName(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = stored(ranks, "host-ranks")
+        before, total = total, ranks.agg(F.sum("rank")).first()[0] or 0.0
+        if total - before <= tolerance:
+            return ranks
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, damping: float = DAMPING, rounds: int = ROUNDS
+    pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, the ``rule`` that fits
     (else null), the ``verdict`` and the host's ``trust`` and ``distrust``.
@@ -111,11 +121,10 @@ def judge_urls(
     )
     passed_on = ways.groupBy("kind", "src").agg(F.sum("n").alias("total"))
     ways = stored(ways.join(passed_on, ["kind", "src"]).select("kind", "src", "dst", (F.col("n") / F.col("total")).alias("share")), "host-shares")
-    ranks = stored(
-        spread_ranks(ways, seeds, damping, rounds)
+    ranks = (
+        spread_ranks(ways, seeds, damping, tolerance)
         .groupBy("host")
-        .agg(*[F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")]),
-        "host-ranks",
+        .agg(*[F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")])
     )
     trust, distrust = (F.coalesce(F.col(k), F.lit(0.0)) for k in ("trust", "distrust"))
     return judged.drop("html").join(ranks, "host", "left").select(

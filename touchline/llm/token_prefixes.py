@@ -14,12 +14,13 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.texts import text_chunks
-from touchline.sources.tables import load_table
+from touchline.sources.tables import load_table, stored
 
 TOKEN_LIMIT = 4096
 MODEL = "piece_bpe_32k.model"
@@ -57,14 +58,14 @@ class PrefixCounter:
         # puts first: two tokens that are not the segment's.
         return [len(x) - 2 for x in self.model.encode(["\n " + s for s in segments], num_threads=1)]
 
-    def totals(self, texts: list[str | None]) -> list[int]:
-        """Tokens of each whole text: the last of its prefix counts."""
+    def at_words(self, texts: list[str | None]) -> list[np.ndarray]:
+        """For each text, the tokens of its prefixes that end with a segment."""
         known, split = self.known, [_segments(t) if t else [] for t in texts]
         if len(known) > MEMORY:
             known.clear()
         new = list({s for segments in split for s in segments if s not in known})
         known.update(zip(new, self._count(new)))
-        return [sum(map(known.__getitem__, segments)) for segments in split]
+        return [np.fromiter(map(known.__getitem__, x), np.int32, len(x)).cumsum(dtype=np.int32) for x in split]
 
     def at_every_prefix(self, text: str) -> list[int]:
         """Tokens of ``text[:k]`` for k from 0 to the length of the text.
@@ -103,23 +104,40 @@ def prefix_counts(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.select("doc_id", counts("text").alias("counts"))
 
 
-def count_tokens(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_bytes`` in UTF-8, ``n_tokens`` of
-    the whole text and whether they exceed ``limit``.
+def word_prefix_counts(docs: DataFrame, model_file: str) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_bytes`` in UTF-8 and ``counts``, the exact
+    number of tokens of every prefix that ends with a word, a word being what lies
+    between two spaces. The counts never fall.
 
-    A null text counts as empty: no bytes, no tokens. Repeated rows give
-    repeated results; other columns are ignored."""
+    A null text counts as empty: no bytes, no counts. Repeated rows give repeated
+    results; other columns are ignored."""
 
-    @F.pandas_udf("long")
-    def total(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("array<int>")
+    def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             parts = text_chunks(texts.to_frame("text"), CHUNK)
-            counts = [n for part in parts for n in _counter(model_file).totals(part["text"].tolist())]
-            yield pd.Series(counts, dtype="int64")
+            yield pd.Series([c for part in parts for c in _counter(model_file).at_words(part["text"].tolist())], dtype=object)
+
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", n_bytes.alias("n_bytes"), counts("text").alias("counts"))
 
-    return docs.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), total("text").alias("n_tokens")
-    ).withColumn("over_limit", F.col("n_tokens") > limit)
+
+def words_within(counts: Column, budget: int) -> Column:
+    """How many words of a text, from its first, fit into ``budget`` tokens."""
+    return F.size(F.filter(counts, lambda c: c <= budget))
+
+
+def count_tokens(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_bytes`` in UTF-8, ``n_tokens`` of the whole
+    text, whether they exceed ``limit``, and the ``words_kept`` if the text is cut to it.
+
+    All of these are read from the stored counts of the text's prefixes. A null text
+    counts as empty. Repeated rows give repeated results; other columns are ignored."""
+    counts = F.col("counts")
+    n_tokens = F.coalesce(F.get(counts, F.size(counts) - 1), F.lit(0)).cast("long")
+    return stored(word_prefix_counts(docs, model_file), "prefix-counts").select(
+        "doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"), words_within(counts, limit).alias("words_kept")
+    )
 
 
 def count_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
