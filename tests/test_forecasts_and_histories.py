@@ -9,12 +9,24 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from touchline.operators.curation import curate
 from touchline.operators.strength import rate_clubs
 from touchline.plans.feed import RESULTS_KNOWN_AT_SQL, current_results, result_periods, results_known_at, upsert_results
-from touchline.plans.forecasts import FEATURE_SETS, backtest, compare_features, forecast, log_loss, store_result_model
+from touchline.plans.forecasts import (
+    FEATURE_SETS,
+    backtest,
+    bet_on_forecasts,
+    compare_features,
+    forecast,
+    log_loss,
+    profit_by_season,
+    store_result_model,
+    worthwhile_bets,
+)
 from touchline.plans.results import LONGEST_UNBEATEN_RUNS_SQL, longest_unbeaten_runs
 from touchline.plans.runs import EXTEND_RUN_LOG_SQL, add_earlier_log, add_runs, by_factor, extend_run_log, read_lasting_log
 from touchline.sources.curated import read_curated, write_curated
@@ -116,6 +128,29 @@ def test_later_seasons_change_no_earlier_forecast(spark, curated):
         assert want[s]["train_rows"] == want[s - 1]["train_rows"] + want[s - 1]["test_rows"]
 
 
+def test_bets_do_not_know_the_results(spark, curated):
+    until = curated.where("Date < '2003-07-01'")
+    swapped = F.translate("FTResult", "HDA", "DAH")
+    changed = until.withColumn("FTResult", F.when(F.col("Date") >= "2002-07-01", swapped).otherwise(F.col("FTResult")))
+    bets, after = (bet_on_forecasts(df).drop("probability") for df in (until, changed))
+    assert rows_of(bets.drop("profit")) == rows_of(after.drop("profit")) and rows_of(bets) != rows_of(after)
+    totals = {r["season"]: (r["bets"], r["profit"]) for r in profit_by_season(bets).collect()}
+    assert set(totals) == {2001, 2002} and sum(n for n, _ in totals.values()) == bets.count()
+
+
+def test_which_bets_are_worthwhile(spark):
+    from pyspark.ml.linalg import Vectors
+
+    nan, inf = float("nan"), float("inf")
+    prices = [("H", 2.5, 4.0, 9.0), ("A", 1.9, 5.1, 9.0), ("D", inf, nan, 9.0), ("H", None, 1.0, 9.0), ("X", 9.0, 9.0, 9.0)]
+    rows = [(2001, "L", None, "a", "b", *p, Vectors.dense([0.5, 0.2, 0.3])) for p in prices]
+    schema = "season int, League string, Date date, HomeTeam string, AwayTeam string, FTResult string, MaxHome double, MaxDraw double, MaxAway double"
+    df = spark.createDataFrame(rows, StructType([*StructType.fromDDL(schema).fields, StructField("probability", VectorUDT())]))
+    found = [tuple(r)[5:] for r in worthwhile_bets(df, ["H", "D", "X"]).collect()]  # no away win was ever seen
+    assert sorted(found) == [("D", 5.1, 0.2, -1.0), ("H", 2.5, 0.5, 1.5)]
+    assert worthwhile_bets(df, ["X"]).count() == 0
+
+
 def test_log_loss_by_hand(spark, curated):
     from pyspark.ml.linalg import Vectors
 
