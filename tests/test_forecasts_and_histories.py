@@ -13,25 +13,29 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from touchline.ml.models import fit_and_score, prepared_split
 from touchline.operators.curation import curate
 from touchline.operators.strength import rate_clubs
 from touchline.plans.feed import RESULTS_KNOWN_AT_SQL, current_results, result_periods, results_known_at, upsert_results
 from touchline.plans.forecasts import (
     FEATURE_SETS,
+    MODEL,
     backtest,
     bet_on_forecasts,
     compare_features,
+    compare_league_models,
     forecast,
     log_loss,
     profit_by_season,
     store_result_model,
     worthwhile_bets,
 )
+from touchline.plans.modeling import SEED, TEST_SIZE
 from touchline.plans.results import LONGEST_UNBEATEN_RUNS_SQL, longest_unbeaten_runs
 from touchline.plans.runs import EXTEND_RUN_LOG_SQL, add_earlier_log, add_runs, by_factor, extend_run_log, read_lasting_log
 from touchline.sources.curated import read_curated, write_curated
 from touchline.sources.runlog import read_run_log, write_run_log
-from touchline.sources.tables import MATCHES_SCHEMA, load_table, read_matches, read_ratings
+from touchline.sources.tables import MATCHES_SCHEMA, load_table, read_matches, read_ratings, stored
 
 from conftest import assert_same_rows, rows_of
 
@@ -162,6 +166,24 @@ def test_log_loss_by_hand(spark, curated):
     assert len({(r["train_rows"], r["test_rows"]) for r in found.values()}) == 1
 
 
+def test_each_league_has_its_own_model(spark, curated):
+    only_draws = (F.col("FTResult") == "D") & (F.hash("ID") % 3 == 0)
+    league = F.when(only_draws, "draws").when(F.col("League") == "E1", "E1")
+    rows = stored(curated.withColumn("League", league), "few-leagues")
+    found = {r["League"]: r for r in compare_league_models(rows).collect()}
+    assert set(found) == {"draws", "E1", None}
+    assert all(r["rows"] == r["train_rows"] + r["test_rows"] for r in found.values())
+    assert found["draws"]["own_accuracy"] == 1
+
+    _, split = prepared_split(rows, TEST_SIZE, None, SEED)
+    _, _, _, _, right = fit_and_score(MODEL, split)
+    test_rows = sum(r["test_rows"] for r in found.values())
+    assert sum(r["shared_accuracy"] * r["test_rows"] for r in found.values()) / test_rows == pytest.approx(right, abs=0.01)
+    _, _, _, _, own = fit_and_score(MODEL, split.where("League = 'E1'"))
+    assert found["E1"]["own_accuracy"] == pytest.approx(own, abs=0.01)
+    split.unpersist()
+
+
 # --------------------------------------------------------------- lasting logs
 
 
