@@ -65,6 +65,20 @@ def test_texts_of_the_host_template_are_left_out(spark):
     assert extract_articles(pages.where("page_id < 0")).collect() == []
 
 
+def test_slots_are_told_by_what_fills_them(spark):
+    """No name tells the slots of these made-up pages apart."""
+    menu = "<div class=qa>" + "".join(f"<div><a href=/{i}>Part {i} of page {{0}}</a></div>" for i in range(9)) + "</div>"
+    story = "<div class=qb><h2>Title {0}</h2><div class=qd>In short {0}</div>" + "<p>Story {0} has many words, and no page tells the same one.</p>" * 5 + "</div>"
+    other = story.replace("qb", "qe")
+    html = "<body>{}{}<div class=qc>Printed for reader {{0}}</div></body>"
+    rows = [(i, "http://a.example/", html.format(menu, story if i < 40 else other).format(i)) for i in range(52)]
+    rows += [(i, "http://few.example/", rows[0][2]) for i in range(100, 103)]
+    found = {r["page_id"]: r["text"].split("\n") for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(52):
+        assert found[i][:2] == [f"Title {i}", f"In short {i}"] and len(found[i]) == 7
+    assert len(found[100]) == 17  # too few pages for a template, so nothing is taken for granted
+
+
 def test_rules_and_trust(spark):
     link = '<a href="https://{}/x">x</a>'
     urls = [
