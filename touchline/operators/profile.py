@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.tables import checkpoint_root
+from touchline.sources.tables import checkpoint_root, stored
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -40,11 +40,15 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Groups of ``keys`` holding more than one row, with ``rows`` and
     ``distinct_rows`` (distinct full rows, nulls equal to nulls and NaN to NaN).
 
-    First all columns are grouped (one partial aggregate that also collapses
-    exact copies on the map side), then the copies per key are summed, so a
-    key with very many rows never meets in one buffer.
+    Repeated keys are found by their hashes, and only rows with such a hash are
+    compared at full width. Of these, first all columns are grouped (one partial
+    aggregate that also collapses exact copies on the map side), then the copies
+    per key are summed, so a key with very many rows never meets in one buffer.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    key = F.xxhash64(*keys)
+    # Stored, so that Spark knows its size before it plans the join.
+    repeated = stored(df.groupBy(key.alias("_key")).count().where("count > 1").select("_key"), "repeated-keys")
+    copies = df.join(repeated, key == F.col("_key"), "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         copies.groupBy(*keys)
         .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -3,6 +3,8 @@ state per fixture and its merge into the stored curated dataset."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +15,7 @@ from touchline.operators.ratings import PEAK
 from touchline.plans._sql import CURATED_MATCHES_VIEW, nan_sql, strict_date_sql
 from touchline.plans.curation import ONE_LEAGUE_COLUMNS, store_curated
 from touchline.sources.curated import PARTITION_COLUMNS, curated_schema, read_curated
-from touchline.sources.tables import checkpoint_root, load_table, read_matches, read_ratings, workspace
+from touchline.sources.tables import load_table, read_matches, read_ratings, stored, workspace
 
 # ------------------------------------------------------------------ ingestion
 
@@ -266,37 +268,34 @@ def upsert_results(spark: SparkSession, path: str, current: DataFrame) -> list[t
     """Merge current fixture results into the curated dataset at ``path``.
 
     Only partitions holding a row that changes are rewritten, by dynamic
-    partition overwrite; other partitions' files are not touched. Rows of
-    changed partitions are checkpointed first, which cuts their lineage to
-    the files being replaced. Rerunning with the same feed changes nothing.
+    partition overwrite; other partitions' files are not touched. These
+    partitions are found from the narrow columns that the merge compares, and
+    only they are read whole. Their rows are stored elsewhere first, as the
+    files that they come from are being replaced. Rerunning with the same feed changes nothing.
     Returns the rewritten (Country, League) partitions.
 
     A dynamic overwrite only replaces partitions that receive rows. Where the
     feed removes every row of one, its folder is overwritten by itself.
     """
-    stored = read_curated(spark, path)
-    merged = _merged(stored, current)
+    dataset = read_curated(spark, path)
     keys = list(PARTITION_COLUMNS)
     # Per touched partition: does any row survive? Partitions are bounded by
     # countries times leagues, so this summary is small.
     touched = (
-        merged.groupBy(*keys)
+        _merged(dataset, current)
+        .groupBy(*keys)
         .agg(F.max("_changed").alias("_changed"), F.min("_remove").alias("_emptied"))
         .where("_changed")
     )
     summary = [tuple(r) for r in touched.collect()]
     if not summary:
         return []
-    checkpoint_root(spark)
-    # The touched-partition keys are few, so they are broadcast to the scan.
-    marks = touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-    rewrite = merged.join(
-        F.broadcast(marks), [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys], "left_semi"
-    )
-    kept = rewrite.where(~F.col("_remove")).drop("_changed", "_remove").checkpoint(eager=True)
+    # Plain filters on the partition columns, so that the scan opens no other folder.
+    is_touched = reduce(or_, [F.col("Country").eqNullSafe(F.lit(c)) & F.col("League").eqNullSafe(F.lit(n)) for c, n, _, _ in summary])
+    merged = _merged(dataset.where(is_touched), current)
+    kept = stored(merged.where(~F.col("_remove")).select(*dataset.columns), "merged-partitions")
     (
-        kept.select(*stored.columns)
-        .hint("rebalance", *keys)
+        kept.hint("rebalance", *keys)
         .sortWithinPartitions(*keys, "Date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -326,6 +325,6 @@ def upsert_match_updates(spark: SparkSession, tables: str) -> DataFrame:
     """Store the curated dataset, merge the feed's current results into it
     (rewriting only changed partitions) and return the whole merged table."""
     path = store_curated(spark, tables, PEAK)
-    current = current_results(load_table(spark, tables, "match_updates"))
+    current = stored(current_results(load_table(spark, tables, "match_updates")), "current-results")
     upsert_results(spark, path, current)
     return read_curated(spark, path).select(*ONE_LEAGUE_COLUMNS)
