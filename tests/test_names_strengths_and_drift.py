@@ -74,6 +74,15 @@ def test_similar_names_equal_a_search_over_all_pairs(spark):
     assert similar_names(left.limit(0), right).count() == 0
 
 
+def test_the_keys_of_names_are_not_broadcast(spark):
+    # Few names after a shuffle, as the tables give them, look small enough to broadcast.
+    names = spark.range(2000).select(F.format_string("Club number %d", "id").alias("name")).distinct().select("name", F.col("name").alias("form"))
+    pairs = similar_names(names, names)
+    assert pairs.count() > 2000
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_clubs_on_the_tables(spark, sf001):
     def form(name):
         return " ".join(x for x in unicodedata.normalize("NFC", name).lower().split(" ") if x)

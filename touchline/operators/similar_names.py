@@ -59,4 +59,6 @@ def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
         for side, df in (("left", left), ("right", right))
     ]
     distance = F.levenshtein("left_form", "right_form", MAX_EDITS)  # -1 beyond the limit
-    return sides[0].join(sides[1], "key").select("left_name", "right_name", distance.alias("distance")).where("distance >= 0").distinct()
+    # A name has hundreds of keys. Spark judges a side by the size of its names and would
+    # broadcast all their keys through the driver.
+    return sides[0].hint("merge").join(sides[1], "key").select("left_name", "right_name", distance.alias("distance")).where("distance >= 0").distinct()
