@@ -8,6 +8,7 @@ import math
 import random
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from touchline.ml.models import fit_and_score, prepared_split
 from touchline.operators.curation import curate
-from touchline.operators.strength import rate_clubs
+from touchline.operators.strength import rate_clubs, rate_in_order
 from touchline.plans.feed import RESULTS_KNOWN_AT_SQL, current_results, result_periods, results_known_at, upsert_results
 from touchline.plans.forecasts import (
     FEATURE_SETS,
@@ -91,6 +92,21 @@ def test_ratings_equal_a_plain_loop(spark, group_fixtures):
     assert {(r["club"], r["date"]): (r["elo"], r["matches"]) for r in rated} == want and len(rated) == len(want)
 
 
+def test_ratings_are_given_before_later_fixtures_are_read():
+    read = []
+
+    def batches():
+        for month in (1, 1, 2, 3):
+            read.append(month)
+            yield pd.DataFrame({"group": "L", "holds_from": dt.date(2020, month, 1), "HomeTeam": ["a"], "AwayTeam": ["b"], "score": [1.0]})
+
+    months = rate_in_order(1500.0, 20.0)(batches())
+    first = next(months)
+    assert read == [1, 1, 2]
+    assert [*first["club"]] == ["a", "b"] and [*first["elo"]] == [1520.0, 1480.0] and [*first["matches"]] == [2, 2]
+    assert [len(m) for m in months] == [2, 2]
+
+
 def test_no_fixtures_give_no_ratings(spark):
     schema = "Division string, Date date, HomeTeam string, AwayTeam string, FTHome int, FTAway int"
     assert rate_clubs(spark.createDataFrame([], schema)).collect() == []

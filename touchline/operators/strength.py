@@ -21,8 +21,8 @@ from touchline.sources.tables import stored
 
 START_RATING = 1500.0
 FACTOR = 20.0
-# Fixtures that one task rates, about 200 MB.
-GROUP_FIXTURES = 4_000_000
+# Fixtures that one task rates, which takes minutes. Its memory does not depend on them.
+GROUP_FIXTURES = 50_000_000
 # Months after which the joins' current ratings are written anew.
 STORE_MONTHS = 6
 
@@ -52,20 +52,39 @@ def _change(home: Column, away: Column, score: Column, factor: float) -> Column:
     return factor * (score - 1 / (1 + F.pow(F.lit(10.0), (away - home) / 400)))
 
 
-def _rate_group(start: float, factor: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def rate(games: pd.DataFrame) -> pd.DataFrame:
-        codes, clubs = pd.factorize(np.r_[games["HomeTeam"], games["AwayTeam"]])
-        home, away = codes[: len(games)], codes[len(games) :]
-        ratings, found = np.full(len(clubs), start), []
-        # The order of additions is fixed, so that reruns agree to the last digit.
-        order = games.reset_index(drop=True).sort_values(["holds_from", "Date", "HomeTeam", "AwayTeam", "Division"])
-        for date, rows in order.groupby("holds_from").groups.items():
-            h, a = home[rows], away[rows]
-            change = factor * (games["score"].to_numpy()[rows] - 1 / (1 + 10 ** ((ratings[a] - ratings[h]) / 400)))
-            np.add.at(ratings, np.r_[h, a], np.r_[change, -change])
-            played, n = np.unique(np.r_[h, a], return_counts=True)
-            found.append(pd.DataFrame({"club": clubs[played], "date": date, "elo": ratings[played], "matches": n}))
-        return pd.concat(found)
+def _group_months(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """The fixtures of each (group, month), which lie together in ``batches`` but may
+    begin in one and end in another."""
+    parts: list[pd.DataFrame] = []
+    current = None
+    for batch in batches:
+        for key, rows in batch.groupby(["group", "holds_from"], sort=False):
+            if parts and key != current:
+                yield current, pd.concat(parts)
+                parts = []
+            current = key
+            parts.append(rows)
+    if parts:
+        yield current, pd.concat(parts)
+
+
+def rate_in_order(start: float, factor: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Rates sorted fixtures as they pass: only the current month and one rating per
+    club are held."""
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ratings: dict[str, float] = {}
+        rated = None
+        for (group, date), games in _group_months(batches):
+            if group != rated:
+                ratings, rated = {}, group
+            codes, clubs = pd.factorize(np.r_[games["HomeTeam"], games["AwayTeam"]])
+            home, away = codes[: len(games)], codes[len(games) :]
+            elo = np.array([ratings.get(club, start) for club in clubs])
+            change = factor * (games["score"].to_numpy() - 1 / (1 + 10 ** ((elo[away] - elo[home]) / 400)))
+            np.add.at(elo, codes, np.r_[change, -change])
+            ratings.update(zip(clubs, elo))
+            yield pd.DataFrame({"club": clubs, "date": date, "elo": elo, "matches": np.bincount(codes)})
 
     return rate
 
@@ -123,8 +142,10 @@ def rate_clubs(
         rated = games.sparkSession.createDataFrame([], RATING_COLUMNS)
     else:
         group_of = F.create_map(*[F.lit(x) for pair in small.items() for x in pair])
-        grouped = games.where(F.col("Division").isin(*small)).groupBy(group_of[F.col("Division")].alias("group"))
-        rated = grouped.applyInPandas(_rate_group(start, factor), RATING_COLUMNS)
+        grouped = games.where(F.col("Division").isin(*small)).withColumn("group", group_of[F.col("Division")])
+        # The order of additions is fixed, so that reruns agree to the last digit.
+        in_order = grouped.repartition("group").sortWithinPartitions("group", "holds_from", "Date", "HomeTeam", "AwayTeam", "Division")
+        rated = in_order.mapInPandas(rate_in_order(start, factor), RATING_COLUMNS)
     if len(small) < len(groups):
         for month in _rate_by_joins(games.where(~F.col("Division").isin(*small)), start, factor):
             rated = rated.unionByName(month)
