@@ -114,11 +114,13 @@ def backfill_by_intervals(
     by_month, open_ended = tables if tables is not None else rating_intervals(ratings)
     need_home = F.col(key).isNotNull() & F.col("HomeElo").isNull()
     need_away = F.col(key).isNotNull() & F.col("AwayElo").isNull()
-    m = lookup_ratings(matches, by_month, open_ended, "HomeTeam", "Date", value, "_fill_h", need_home)
+    # Rows with both ratings (usually most) pass by the joins, so they are never shuffled for them.
+    m = lookup_ratings(matches.where(need_home | need_away), by_month, open_ended, "HomeTeam", "Date", value, "_fill_h", need_home)
     m = lookup_ratings(m, by_month, open_ended, "AwayTeam", "Date", value, "_fill_a", need_away)
-    return m.withColumns(
+    filled = m.withColumns(
         {
             "HomeElo": F.when(need_home, F.col("_fill_h")).otherwise(F.col("HomeElo")),
             "AwayElo": F.when(need_away, F.col("_fill_a")).otherwise(F.col("AwayElo")),
         }
     ).drop("_fill_h", "_fill_a")
+    return filled.unionByName(matches.where(~(need_home | need_away)))
