@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.ml.features import label_mapping, prepare_features
 from touchline.ml.models import GBT, LOGISTIC, ModelSpec, accuracy, train_and_evaluate
 from touchline.ml.split import assign_parts, check_sizes, random_split
+from touchline.plans import modeling
 from touchline.plans.curation import curated_rows
 
 
@@ -89,3 +90,8 @@ def test_unknown_model_type():
         ModelSpec("svm").estimator()
     with pytest.raises(ValueError):
         ModelSpec("GBT").estimator()
+
+
+def test_boosted_trees_keep_one_copy_of_the_train_rows(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "evaluate_spec", lambda spark, tables, spec: spec)
+    assert modeling.train_evaluate_boosted_trees(spark, "").estimator().getParallelism() == 1
