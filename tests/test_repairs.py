@@ -98,3 +98,10 @@ def test_a_shared_key_gives_the_rating_of_its_own_club(spark, scratch_dir):
     ratings = [("2020-01-01", "A", "ENG", 1000.0), ("2020-01-01", "A_B", "ENG", 2000.0)]
     spark.createDataFrame(ratings, "date string, club string, country string, elo double").write.parquet(f"{scratch_dir}/ratings.parquet")
     assert [tuple(r)[1::2] for r in asof_home_rating(spark, scratch_dir).collect()] == [("A", 1000.0)]
+
+
+def test_a_part_of_the_split_is_read_without_the_other(spark, sf0001):
+    _, split = prepared_split(curate(read_matches(spark, sf0001), read_ratings(spark, sf0001)), extra=())
+    places = [tuple(r) for r in split.select(F.spark_partition_id(), "place").collect()]
+    split.unpersist()
+    assert places == sorted(places)
