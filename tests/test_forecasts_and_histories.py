@@ -28,6 +28,7 @@ from touchline.plans.forecasts import (
     forecast,
     log_loss,
     profit_by_season,
+    season_rows,
     store_result_model,
     worthwhile_bets,
 )
@@ -148,6 +149,11 @@ def test_later_seasons_change_no_earlier_forecast(spark, curated):
         assert want[s]["train_rows"] == want[s - 1]["train_rows"] + want[s - 1]["test_rows"]
 
 
+def test_seasons_lie_together_for_the_backtests(curated):
+    seasons = [tuple(r) for r in season_rows(curated).select(F.spark_partition_id(), "season").collect()]
+    assert seasons == sorted(seasons)
+
+
 def test_bets_do_not_know_the_results(spark, curated):
     until = curated.where("Date < '2003-07-01'")
     swapped = F.translate("FTResult", "HDA", "DAH")
