@@ -112,15 +112,18 @@ def backfill_by_intervals(
         raise ValueError(f"unknown rating strategy {strategy!r}; expected one of {STRATEGIES}")
     value = "peak" if strategy == PEAK else "latest"
     by_month, open_ended = tables if tables is not None else rating_intervals(ratings)
-    need_home = F.col(key).isNotNull() & F.col("HomeElo").isNull()
-    need_away = F.col(key).isNotNull() & F.col("AwayElo").isNull()
+    # Few rows lack a rating, so this is tested before the key, whose text costs far more.
+    rated = F.col("HomeElo").isNotNull() & F.col("AwayElo").isNotNull()
+    marks = {"_need_h": F.col("HomeElo").isNull(), "_need_a": F.col("AwayElo").isNull()}
+    need_home, need_away = map(F.col, marks)
     # Rows with both ratings (usually most) pass by the joins, so they are never shuffled for them.
-    m = lookup_ratings(matches.where(need_home | need_away), by_month, open_ended, "HomeTeam", "Date", value, "_fill_h", need_home)
+    todo = matches.where(~rated & F.col(key).isNotNull()).withColumns(marks)
+    m = lookup_ratings(todo, by_month, open_ended, "HomeTeam", "Date", value, "_fill_h", need_home)
     m = lookup_ratings(m, by_month, open_ended, "AwayTeam", "Date", value, "_fill_a", need_away)
     filled = m.withColumns(
         {
             "HomeElo": F.when(need_home, F.col("_fill_h")).otherwise(F.col("HomeElo")),
             "AwayElo": F.when(need_away, F.col("_fill_a")).otherwise(F.col("AwayElo")),
         }
-    ).drop("_fill_h", "_fill_a")
-    return filled.unionByName(matches.where(~(need_home | need_away)))
+    ).drop("_fill_h", "_fill_a", *marks)
+    return filled.unionByName(matches.where(rated | F.col(key).isNull()))
