@@ -188,6 +188,19 @@ def test_log_loss_by_hand(spark, curated):
     assert len({(r["train_rows"], r["test_rows"]) for r in found.values()}) == 1
 
 
+def test_feature_sets_keep_only_the_columns_of_the_models(monkeypatch, curated):
+    kept = []
+
+    def noted(*args, **settings):
+        preparation, split = prepared_split(*args, **settings)
+        kept.extend(split.columns)
+        return preparation, split
+
+    monkeypatch.setattr("touchline.plans.forecasts.prepared_split", noted)
+    compare_features(curated, {"form": FEATURE_SETS["form"]})
+    assert sorted(kept) == ["Features", "Label", "part", "place"]
+
+
 def test_each_league_has_its_own_model(spark, curated):
     only_draws = (F.col("FTResult") == "D") & (F.hash("ID") % 3 == 0)
     league = F.when(only_draws, "draws").when(F.col("League") == "E1", "E1")
