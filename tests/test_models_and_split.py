@@ -4,15 +4,21 @@ majority class."""
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import OneVsRest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from touchline.ml.boosting import find_bounds
 from touchline.ml.features import label_mapping, prepare_features
 from touchline.ml.models import GBT, LOGISTIC, ModelSpec, accuracy, train_and_evaluate
 from touchline.ml.split import assign_parts, check_sizes, random_split
 from touchline.plans import modeling
 from touchline.plans.curation import curated_rows
 
+from conftest import rows_of
+
 
 @pytest.fixture(scope="module")
 def curated(spark, sf001):
@@ -95,3 +101,30 @@ def test_unknown_model_type():
 def test_boosted_trees_keep_one_copy_of_the_train_rows(spark, monkeypatch):
     monkeypatch.setattr(modeling, "evaluate_spec", lambda spark, tables, spec: spec)
     assert modeling.train_evaluate_boosted_trees(spark, "").estimator().getParallelism() == 1
+
+
+def test_boosted_trees_count_equal_rows_once(spark, scratch_dir, monkeypatch):
+    # Made-up rows: two features of few values, and three classes that depend on both.
+    rows = spark.range(3000, numPartitions=2).select(
+        array_to_vector(F.array((F.col("id") % 5) / 2, (F.col("id") % 7) * 1.0)).alias("Features"),
+        F.when(F.col("id") % 11 == 0, 2.0).when(F.col("id") % 5 + F.col("id") % 7 > 5, 1.0).otherwise(0.0).alias("Label"),
+    )
+    estimator = ModelSpec(GBT, max_iter=4, max_depth=3, max_bins=8).estimator()
+    plain = OneVsRest(classifier=estimator.getClassifier(), featuresCol="Features", labelCol="Label", predictionCol="Prediction").fit(rows)
+    fitted, fit = [], OneVsRest._fit
+    monkeypatch.setattr(OneVsRest, "_fit", lambda self, dataset: fitted.append(dataset.count()) or fit(self, dataset))
+    model = estimator.fit(rows)
+    assert fitted == [rows.distinct().count()]
+    want = rows_of(plain.transform(rows).select("Features", "Prediction"))
+    assert len({prediction for _, prediction in want}) > 1
+    assert rows_of(model.transform(rows).select("Features", "Prediction")) == want
+    model.write().save(f"{scratch_dir}/model")
+    assert rows_of(PipelineModel.load(f"{scratch_dir}/model").transform(rows).select("Features", "Prediction")) == want
+
+
+def test_bounds_lie_between_few_values_and_at_quantiles_of_many(spark):
+    values = [F.lit(3.0), F.when(F.col("id") < 2, 1.0).otherwise(2.0), F.col("id").cast("double")]
+    rows = spark.range(1000).select(array_to_vector(F.array(*values)).alias("Features"))
+    one, two, many = find_bounds(rows, "Features", 4)
+    assert (one, two) == ([], [1.0])
+    assert many == pytest.approx([250, 500, 750], abs=2)
