@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from touchline.ml.models import fit_and_score, prepared_split
 from touchline.operators.curation import curate
 from touchline.operators.strength import rate_clubs, rate_in_order
+from touchline.plans import feed
 from touchline.plans.feed import RESULTS_KNOWN_AT_SQL, current_results, result_periods, results_known_at, upsert_results
 from touchline.plans.forecasts import (
     FEATURE_SETS,
@@ -285,3 +286,23 @@ def test_an_emptied_partition_leaves_the_others_alone(spark, scratch_dir):
     assert sorted(after) == [("ENG", "E1"), ("GER", "D1"), ("GER", "D2")]
     assert all(after[k] == before[k] for k in (("ENG", "E1"), ("GER", "D1"))) and after["GER", "D2"] != before["GER", "D2"]
     assert {r["FTResult"] for r in read_curated(spark, path).where("League = 'D2'").collect()} == {"D"}
+
+
+def test_a_merge_moves_changes_and_not_whole_rows(spark, scratch_dir, monkeypatch):
+    # Made-up matches: A0 is played in two leagues, and the feed removes all of league L2.
+    day = dt.date(2020, 1, 1)
+    rows = [("ENG", f"L{lg}", day, f"{'A' if lg < 2 else lg}{i}", "z", "H", 1, 0, 1.5) for lg in range(4) for i in range(3)]
+    schema = "Country string, League string, Date date, HomeTeam string, AwayTeam string, FTResult string, FTHome int, FTAway int, OddHome double"
+    updates = [("2020-01-01", "A0", "z", "corrected", 0, 0, "D"), ("2020-01-01", "A1", "z", "final", 1, 0, "H")]
+    updates += [("2020-01-01", f"2{i}", "z", "void", None, None, None) for i in range(3)]
+    current = spark.createDataFrame(updates, "MatchDate string, HomeTeam string, AwayTeam string, status string, FTHome int, FTAway int, FTResult string")
+    moved, keep = [], feed.stored
+    monkeypatch.setattr(feed, "stored", lambda df, name: moved.append(df.columns) or keep(df, name))
+    want = [(*r[:5], "D", 0, 0, r[8]) if r[3] == "A0" else r for r in rows if r[1] != "L2"]
+    for at_once in (100, 3, 1):
+        path = f"{scratch_dir}/matches-{at_once}"
+        write_curated(spark.createDataFrame(rows, schema), path)
+        assert sorted(upsert_results(spark, path, current, at_once)) == [("ENG", "L0"), ("ENG", "L1"), ("ENG", "L2")]
+        assert sorted(map(tuple, read_curated(spark, path).collect())) == sorted(want)
+        assert upsert_results(spark, path, current, at_once) == []
+    assert moved and not any("OddHome" in columns for columns in moved)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from touchline.operators.curation import curate
+from touchline.operators.ratings import join_club_country, standard_ratings
 from touchline.plans.curation import run_curation
 from touchline.plans.feed import current_results, upsert_results
 from touchline.sources.curated import read_curated, read_partition, write_curated
@@ -77,6 +78,19 @@ def test_no_python_in_curation_plan(spark, sf0001):
     assert "Window [" in plan and "SinglePartition" not in plan
 
 
+def test_matches_are_not_shuffled_for_their_clubs_countries(spark, sf0001):
+    matches, ratings = read_matches(spark, sf0001), standard_ratings(read_ratings(spark, sf0001))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1k")
+    try:
+        joined = join_club_country(matches, ratings)
+        plan = _plan(joined).split("== Physical Plan ==")[1]
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "HomeTeam" not in "".join(x for x in plan.split("\n") if "Exchange" in x)
+
+
 def test_upsert_rewrites_only_changed_partitions_and_is_idempotent(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "curated")
     run_curation(spark, table_path(sf0001, "matches"), table_path(sf0001, "ratings"), out)

@@ -120,13 +120,13 @@ def join_club_country(matches: DataFrame, ratings: DataFrame, country: str = "Co
 
     A home club listed under two countries duplicates its matches; a match
     whose home club has no pair keeps one row with a null country. The away
-    club is ignored. The pairs table is bounded by clubs times countries, so
-    adaptive execution can broadcast it once its size is measured.
+    club is ignored. Clubs are few beside their matches (300,000 take some 30 MB),
+    so their pairs are broadcast and the whole match rows are never shuffled.
     """
     pairs = club_countries(ratings).select(
         F.col("Club").alias("_cc_club"), F.col("Country").alias(country)
     )
-    joined = matches.join(pairs, matches["HomeTeam"] == pairs["_cc_club"], "left")
+    joined = matches.join(F.broadcast(pairs), matches["HomeTeam"] == pairs["_cc_club"], "left")
     return joined.drop("_cc_club")
 
 

@@ -264,14 +264,51 @@ def _empty_partition(spark: SparkSession, path: str, keys: dict[str, str | None]
         rows.drop(*keys).limit(0).write.mode("overwrite").parquet(folder)
 
 
-def upsert_results(spark: SparkSession, path: str, current: DataFrame) -> list[tuple[str, str]]:
+# Changed fixtures that are sent to all tasks at once, some 30 MB.
+FIXTURES_AT_ONCE = 200_000
+
+
+def _changes(dataset: DataFrame, current: DataFrame) -> DataFrame:
+    """The fixtures of ``current`` that change ``dataset``, once for each partition that
+    they change, with the number of changed ``rows``."""
+    merged = _merged(dataset, current).where("_changed")
+    kept = {c: F.when(~F.col("_remove"), F.col(c)) for c in ("FTHome", "FTAway", "FTResult")}
+    status = F.when(F.col("_remove"), F.lit(REMOVED[0])).otherwise(F.lit(APPLIED[0]))
+    fields = merged.withColumns({"MatchDate": date_text("Date"), "status": status, **kept})
+    return fields.groupBy(*PARTITION_COLUMNS, *FIXTURE, "status", *kept).agg(F.count("*").alias("rows"))
+
+
+def _in_groups(partitions: list[tuple], most: int) -> list[list[tuple]]:
+    """``partitions``, each with its number of fixtures at the end, in groups of at most
+    ``most`` fixtures. A larger partition is a group of its own."""
+    groups: list[list[tuple]] = []
+    room = 0
+    for partition in sorted(partitions, key=lambda p: p[-1]):
+        if not groups or partition[-1] > room:
+            groups.append([])
+            room = most
+        groups[-1].append(partition)
+        room -= partition[-1]
+    return groups
+
+
+def _only(partitions: list[tuple]):
+    """Condition for the rows of ``partitions``: plain filters on the partition columns,
+    so that a scan opens no other folder."""
+    return reduce(or_, [F.col("Country").eqNullSafe(F.lit(c)) & F.col("League").eqNullSafe(F.lit(n)) for c, n, *_ in partitions])
+
+
+def upsert_results(
+    spark: SparkSession, path: str, current: DataFrame, fixtures_at_once: int = FIXTURES_AT_ONCE
+) -> list[tuple[str, str]]:
     """Merge current fixture results into the curated dataset at ``path``.
 
     Only partitions holding a row that changes are rewritten, by dynamic
-    partition overwrite; other partitions' files are not touched. These
-    partitions are found from the narrow columns that the merge compares, and
-    only they are read whole. Their rows are stored elsewhere first, as the
-    files that they come from are being replaced. Rerunning with the same feed changes nothing.
+    partition overwrite; other partitions' files are not touched. The changes
+    are found from the narrow columns that the merge compares. They are few beside
+    the dataset, so they are sent to its rows, group by group of partitions, and the
+    whole rows stay in the tasks that read them. Spark replaces a group's files
+    when all its rows are written. Rerunning with the same feed changes nothing.
     Returns the rewritten (Country, League) partitions.
 
     A dynamic overwrite only replaces partitions that receive rows. Where the
@@ -279,33 +316,31 @@ def upsert_results(spark: SparkSession, path: str, current: DataFrame) -> list[t
     """
     dataset = read_curated(spark, path)
     keys = list(PARTITION_COLUMNS)
-    # Per touched partition: does any row survive? Partitions are bounded by
-    # countries times leagues, so this summary is small.
-    touched = (
-        _merged(dataset, current)
-        .groupBy(*keys)
-        .agg(F.max("_changed").alias("_changed"), F.min("_remove").alias("_emptied"))
-        .where("_changed")
-    )
-    summary = [tuple(r) for r in touched.collect()]
-    if not summary:
+    changes = stored(_changes(dataset, current), "changed-fixtures")
+    # Partitions are bounded by countries times leagues, so these summaries are small.
+    removed = F.sum(F.when(F.col("status").isin(*REMOVED), F.col("rows")).otherwise(0))
+    touched = [tuple(r) for r in changes.groupBy(*keys).agg(removed, F.count("*")).collect()]
+    if not touched:
         return []
-    # Plain filters on the partition columns, so that the scan opens no other folder.
-    is_touched = reduce(or_, [F.col("Country").eqNullSafe(F.lit(c)) & F.col("League").eqNullSafe(F.lit(n)) for c, n, _, _ in summary])
-    merged = _merged(dataset.where(is_touched), current)
-    kept = stored(merged.where(~F.col("_remove")).select(*dataset.columns), "merged-partitions")
-    (
-        kept.hint("rebalance", *keys)
-        .sortWithinPartitions(*keys, "Date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
-    for country, league, _, emptied in summary:
-        if emptied:
+    sizes = {(country, league): n for country, league, n in dataset.where(_only(touched)).groupBy(*keys).count().collect()}
+    for group in _in_groups(touched, fixtures_at_once):
+        feed = changes.where(_only(group)).drop(*keys, "rows").distinct()
+        if sum(p[-1] for p in group) <= fixtures_at_once:
+            feed = F.broadcast(feed)
+        (
+            _merged(dataset.where(_only(group)), feed)
+            .where(~F.col("_remove"))
+            .select(*dataset.columns)
+            .sortWithinPartitions(*keys, "Date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*keys)
+            .parquet(path)
+        )
+    for country, league, n, _ in touched:
+        if n == sizes[country, league]:
             _empty_partition(spark, path, {"Country": country, "League": league})
-    return [(country, league) for country, league, _, _ in summary]
+    return [(country, league) for country, league, *_ in touched]
 
 
 UPSERT_MATCH_UPDATES_SQL = f"""
